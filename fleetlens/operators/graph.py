@@ -28,7 +28,7 @@ def flow_edges(clean: DataFrame) -> DataFrame:
 
 
 def district_transition_rank(
-    clean: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 300, block: int = 8
+    clean: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300, check_every: int = 5
 ) -> DataFrame:
     """``district, city, rank`` with ranks summing to 1."""
     ensure_checkpoint_dir(clean.sparkSession)
@@ -54,7 +54,7 @@ def district_transition_rank(
     node_flags = nodes.join(dangling, ["district", "city"], "left").select(
         "district", "city", F.coalesce("_dangling", F.lit(False)).alias("_dangling")
     ).checkpoint()
-    ranks = node_flags.withColumn("rank", F.lit(1.0 / n))
+    ranks = node_flags.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     base = (1.0 - damping) / n
 
     def step(r: DataFrame) -> DataFrame:
@@ -68,8 +68,7 @@ def district_transition_rank(
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
         return (
-            r.select("district", "city", "_dangling", F.col("rank").alias("_old"))
-            .join(contrib, ["district", "city"], "left")
+            node_flags.join(contrib, ["district", "city"], "left")
             .withColumn("_k", F.lit(1))
             .join(F.broadcast(mass), "_k")
             .select(
@@ -82,18 +81,17 @@ def district_transition_rank(
             )
         )
 
-    done = 0
-    while done < max_iter:
+    for done in range(1, max_iter + 1):
         prev = ranks
-        for _ in range(block):
-            ranks = step(ranks)
-        done += block
-        ranks = ranks.checkpoint()
-        delta = (
-            ranks.join(prev.select("district", "city", F.col("rank").alias("_prev")), ["district", "city"])
-            .agg(F.sum(F.abs(F.col("rank") - F.col("_prev"))))
-            .first()[0]
-        )
-        if delta is not None and delta < tol:
-            break
+        # Each step reads the previous ranks twice; checkpointing every step
+        # keeps the plan from growing with the iteration count.
+        ranks = step(prev).checkpoint()
+        if done % check_every == 0:
+            delta = (
+                ranks.join(prev.select("district", "city", F.col("rank").alias("_prev")), ["district", "city"])
+                .agg(F.sum(F.abs(F.col("rank") - F.col("_prev"))))
+                .first()[0]
+            )
+            if delta is not None and delta < tol:
+                break
     return ranks.select("district", "city", "rank")
