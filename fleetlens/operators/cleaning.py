@@ -25,14 +25,20 @@ from fleetlens.schema import READING_FIELDS
 READING_KEY = ("vehicle_id", "timestamp")
 MESSAGE_ID = ("partition", "offset")
 
-# Range rules on a clean reading; bounds themselves are valid and speed has
-# no upper bound. A NULL value never breaks a rule.
-RANGE_RULES: dict[str, Column] = {
-    "speed_negative": F.col("speed_kmph") < 0,
-    "fuel_negative": F.col("fuel_level_percentage") < 0,
-    "fuel_over_100": F.col("fuel_level_percentage") > 100,
-    "passengers_negative": F.col("passenger_count") < 0,
-}
+
+
+def range_rules() -> dict[str, Column]:
+    """Range rules on a clean reading, by name.
+
+    Bounds themselves are valid and speed has no upper bound. A NULL value
+    never breaks a rule.
+    """
+    return {
+        "speed_negative": F.col("speed_kmph") < 0,
+        "fuel_negative": F.col("fuel_level_percentage") < 0,
+        "fuel_over_100": F.col("fuel_level_percentage") > 100,
+        "passengers_negative": F.col("passenger_count") < 0,
+    }
 
 
 def decode_readings(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID) -> DataFrame:
@@ -70,7 +76,7 @@ def stamp_processing_date(df: DataFrame, as_of=None) -> DataFrame:
 
 def violation_flag(rules: dict[str, Column] | None = None) -> Column:
     """True when a row breaks any rule; never NULL."""
-    rules = RANGE_RULES if rules is None else rules
+    rules = range_rules() if rules is None else rules
     return reduce(lambda a, b: a | b, [F.coalesce(r, F.lit(False)) for r in rules.values()])
 
 
@@ -105,7 +111,7 @@ def clean_and_validate(messages: DataFrame, as_of=None, drop_invalid: bool = Fal
 
 def violation_counts(clean: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
     """``(rule, violations)``: clean rows meeting each rule, one row per rule, zeros included."""
-    rules = RANGE_RULES if rules is None else rules
+    rules = range_rules() if rules is None else rules
     sums = [F.sum(F.when(r, 1).otherwise(0)).alias(name) for name, r in rules.items()]
     pairs = ", ".join(f"'{name}', coalesce(`{name}`, 0L)" for name in rules)
     return clean.agg(*sums).selectExpr(f"stack({len(rules)}, {pairs}) as (rule, violations)")
