@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from fleetlens.functions.payload import payload_problem
 from fleetlens.functions.time import readable_time, utc_date
@@ -91,7 +92,7 @@ def unparseable_timestamps(clean: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fold(text: pd.Series) -> pd.Series:
     """Unicode white space stripped and full case folding, as Python's ``str`` does it."""
     return text.map(lambda s: None if s is None else s.strip().casefold())
