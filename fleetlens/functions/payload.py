@@ -62,7 +62,9 @@ def decode_reading(value: Column | str) -> Column:
     JSON type does not fit its declared type is NULL while its siblings stay.
     """
     text = payload_text(value)
-    return F.when(looks_like_object(value), F.from_json(text, READING_SCHEMA))
+    # The gate sits inside from_json's input (NULL text parses to NULL), so
+    # Catalyst can still prune the parsed schema to the fields a query uses.
+    return F.from_json(F.when(looks_like_object(value), text), READING_SCHEMA)
 
 
 def strip_bom(text: Column | str) -> Column:

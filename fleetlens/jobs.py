@@ -208,14 +208,20 @@ def daily_vehicle_etl(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 
 def load_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = clean(spark, data_dir)
-    ev = aggregates.alert_events(c)
+    """Load the three aggregates (and alert events) into a fresh store; return the documents.
+
+    The clean table is written once and every aggregate reads it back, so
+    the topic is decoded and de-duplicated a single time.
+    """
+    out = run_dir(spark, "load_serving_tables")
+    c = _written(clean(spark, data_dir), f"{out}/clean")
+    ev = _written(aggregates.alert_events(c), f"{out}/alert_events")
     return load_store(
         aggregates.vehicle_metrics(c),
         aggregates.hourly_traffic(c),
         aggregates.alert_summary(ev),
         ev,
-        f"{run_dir(spark, 'load_serving_tables')}/store",
+        f"{out}/store",
     )
 
 
@@ -400,8 +406,8 @@ def latest_store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(store_ops.latest_store_documents(store(spark, data_dir)), f"{out}/store")
 
 
-def _fresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = clean(spark, data_dir)
+def _fresh(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    c = _written(clean(spark, data_dir), f"{out}/clean")
     return store_ops.fresh_keyed(
         aggregates.vehicle_metrics(c), aggregates.hourly_traffic(c), aggregates.alert_summary(aggregates.alert_events(c))
     )
@@ -409,7 +415,7 @@ def _fresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_aggregates_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "merge_aggregates_into_store")
-    merged = store_ops.merge_aggregates_into_store(store(spark, data_dir), _fresh(spark, data_dir))
+    merged = store_ops.merge_aggregates_into_store(store(spark, data_dir), _fresh(spark, data_dir, out))
     return _written(merged, f"{out}/store")
 
 
