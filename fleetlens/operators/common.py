@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,3 +38,30 @@ def ranked(df: DataFrame, order: Sequence[Column], limit: int | None, name: str
         top = top.limit(limit)
     w = Window.orderBy(*order)
     return top.withColumn(name, F.row_number().over(w))
+
+
+# DuckDB twin of ``fleetlens.functions.time.readable_time`` for the SQL
+# twins: ISO-8601 text as an instant, no offset meaning UTC.
+_READABLE_SQL = (
+    "CASE WHEN regexp_full_match(X, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})?') "
+    "THEN TRY_CAST(CASE WHEN regexp_matches(X, '(Z|[+-]\\d{2}:\\d{2})$') THEN X ELSE X || 'Z' END AS TIMESTAMPTZ) END"
+)
+
+
+def twin_sql(name: str) -> str:
+    """The DuckDB SQL twin ``<name>.sql`` beside the operators, with shared parts filled in.
+
+    Twins run over the source tables registered as views under their names
+    and state in plain SQL what the Spark query of the same name returns.
+    """
+    folder = Path(__file__).parent
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
+    parts = {
+        "{clean_readings}": (folder / "clean_readings.sql").read_text(encoding="utf-8"),
+        "{readable_timestamp}": _READABLE_SQL.replace("X", '"timestamp"'),
+        "{readable_eta}": _READABLE_SQL.replace("X", "eta"),
+        "{readable_hour}": _READABLE_SQL.replace("X", "hour_text"),
+    }
+    for key, value in parts.items():
+        text = text.replace(key, value)
+    return text
