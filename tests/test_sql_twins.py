@@ -58,11 +58,24 @@ def duck(sample_dir):
         "quarantine_bad_messages",
         "top_alert_types",
         "busy_roads",
+        "weather_speed_impact",
+        "trip_durations",
+        "vehicle_daily_activity",
+        "range_violations",
+        "late_arrivals",
+        "duplicate_payloads",
+        "alerts_by_severity",
+        "metrics_by_vehicle_type",
+        "potential_traffic_jams",
+        "resume_consumer_from_commits",
+        "alert_daily_trend",
+        "top_speeding_vehicles",
     ],
 )
 def test_query_equals_sql_twin(spark, duck, sample_dir, name):
-    job = {"quarantine_bad_messages": jobs.quarantine_bad_messages}.get(name, getattr(jobs, name))
-    df = job(spark, sample_dir)
+    df = getattr(jobs, name)(spark, sample_dir)
+    if name == "range_violations":
+        df = df.select("vehicle_id", "timestamp", "speed_kmph", "fuel_level_percentage", "passenger_count")
     got = rows_key(df.collect())
     want = rows_key(duck.execute(twin_sql(name)).fetchall())
     assert len(got) == len(want)
