@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from fleetlens.schema import READING_SCHEMA
 
 # JSON allows space, tab, line feed and carriage return around a value.
@@ -55,16 +57,26 @@ def is_json_value(value: Column | str) -> Column:
     return F.coalesce(F.is_valid_utf8(text) & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
-def decode_reading(value: Column | str) -> Column:
+def reading_schema(fields=None) -> StructType:
+    """The reading schema, or only its top-level ``fields`` (in schema order)."""
+    if fields is None:
+        return READING_SCHEMA
+    wanted = set(fields)
+    return StructType([f for f in READING_SCHEMA.fields if f.name in wanted])
+
+
+def decode_reading(value: Column | str, fields=None) -> Column:
     """The payload parsed against the reading schema; NULL unless it is a JSON object.
 
     Names are case-sensitive, unknown fields are ignored and a field whose
     JSON type does not fit its declared type is NULL while its siblings stay.
+    ``fields`` limits parsing to those top-level fields: the parser skips the
+    rest of each object without building values for it.
     """
     text = payload_text(value)
     # The gate sits inside from_json's input (NULL text parses to NULL), so
-    # Catalyst can still prune the parsed schema to the fields a query uses.
-    return F.from_json(F.when(looks_like_object(value), text), READING_SCHEMA)
+    # Catalyst can still prune the schema of single-field uses.
+    return F.from_json(F.when(looks_like_object(value), text), reading_schema(fields))
 
 
 def strip_bom(text: Column | str) -> Column:

@@ -42,6 +42,12 @@ FILES = "reading_files"
 STORE = "index_documents"
 COMMITS = "consumer_commits"
 
+# Reading fields each family of jobs reads; decoding stops at these.
+METRICS_FIELDS = ["vehicle_type", "estimated_time_of_arrival"]
+STATE_FIELDS = ["fuel_level_percentage", "road", "coordinates"]
+FLOW_FIELDS = ["road", "estimated_time_of_arrival"]
+MODEL_FIELDS = ["vehicle_type", "road", "weather_condition", "traffic_status"]
+
 
 def _path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -62,12 +68,13 @@ def messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: i
     )
 
 
-def clean(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return cleaning.clean_readings(messages(spark, data_dir), as_of)
+def clean(spark: SparkSession, data_dir: str, as_of=None, fields=None) -> DataFrame:
+    """The clean table; ``fields`` names the reading fields a job reads (all when None)."""
+    return cleaning.clean_readings(messages(spark, data_dir), as_of, fields)
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.alert_events(clean(spark, data_dir))
+    return aggregates.alert_events(clean(spark, data_dir, fields=["alerts"]))
 
 
 def _written(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -103,15 +110,15 @@ def clean_valid_only(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 
 
 def violation_counts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.violation_counts(clean(spark, data_dir))
+    return cleaning.violation_counts(clean(spark, data_dir, fields=["fuel_level_percentage", "passenger_count"]))
 
 
 def unparseable_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.unparseable_timestamps(clean(spark, data_dir))
+    return quality.unparseable_timestamps(clean(spark, data_dir, fields=["vehicle_type"]))
 
 
 def vehicle_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.vehicle_type_spellings(clean(spark, data_dir))
+    return quality.vehicle_type_spellings(clean(spark, data_dir, fields=["vehicle_type"]))
 
 
 # ---------------------------------------------------------------- topic and feed health
@@ -172,15 +179,15 @@ def resume_consumer_from_commits(
 
 
 def vehicle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.vehicle_metrics(clean(spark, data_dir))
+    return aggregates.vehicle_metrics(clean(spark, data_dir, fields=METRICS_FIELDS))
 
 
 def vehicle_metrics_strict_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.vehicle_metrics(clean(spark, data_dir), strict_time=True)
+    return aggregates.vehicle_metrics(clean(spark, data_dir, fields=METRICS_FIELDS), strict_time=True)
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.hourly_traffic(clean(spark, data_dir))
+    return aggregates.hourly_traffic(clean(spark, data_dir, fields=["road"]))
 
 
 def alert_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +203,7 @@ def alert_summary_capped(spark: SparkSession, data_dir: str, max_descriptions: i
 
 
 def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.trip_durations(clean(spark, data_dir))
+    return aggregates.trip_durations(clean(spark, data_dir, fields=METRICS_FIELDS))
 
 
 def alert_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,24 +236,24 @@ def load_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.vehicle_daily_activity(clean(spark, data_dir))
+    return activity.vehicle_daily_activity(clean(spark, data_dir, fields=["alerts"]))
 
 
 def vehicle_last_known_state(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "vehicle_last_known_state")
-    return _written(activity.vehicle_last_known_state(clean(spark, data_dir)), f"{out}/state")
+    return _written(activity.vehicle_last_known_state(clean(spark, data_dir, fields=STATE_FIELDS)), f"{out}/state")
 
 
 def low_fuel_vehicles(spark: SparkSession, data_dir: str, threshold: int = 15) -> DataFrame:
-    return activity.low_fuel_vehicles(activity.vehicle_last_known_state(clean(spark, data_dir)), threshold)
+    return activity.low_fuel_vehicles(activity.vehicle_last_known_state(clean(spark, data_dir, fields=STATE_FIELDS)), threshold)
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str, gap_minutes: float = 30) -> DataFrame:
-    return activity.vehicle_trips(clean(spark, data_dir), gap_minutes)
+    return activity.vehicle_trips(clean(spark, data_dir, fields=[]), gap_minutes)
 
 
 def engine_off_moving(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.engine_off_moving(clean(spark, data_dir))
+    return activity.engine_off_moving(clean(spark, data_dir, fields=["engine_status"]))
 
 
 def top_speeding_vehicles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -254,7 +261,7 @@ def top_speeding_vehicles(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def speed_anomaly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.speed_anomaly_readings(clean(spark, data_dir))
+    return activity.speed_anomaly_readings(clean(spark, data_dir, fields=["vehicle_type"]))
 
 
 def high_priority_alerts(spark: SparkSession, data_dir: str, severity: str = "High", limit: int = 10) -> DataFrame:
@@ -265,23 +272,23 @@ def high_priority_alerts(spark: SparkSession, data_dir: str, severity: str = "Hi
 
 
 def weather_speed_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.weather_speed_impact(clean(spark, data_dir))
+    return traffic.weather_speed_impact(clean(spark, data_dir, fields=["weather_condition", "vehicle_type"]))
 
 
 def congestion_delay_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.congestion_delay_by_district(clean(spark, data_dir))
+    return traffic.congestion_delay_by_district(clean(spark, data_dir, fields=["road", "traffic_status"]))
 
 
 def destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.destination_flows(clean(spark, data_dir))
+    return traffic.destination_flows(clean(spark, data_dir, fields=FLOW_FIELDS))
 
 
 def district_rolling_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.district_rolling_speed(clean(spark, data_dir))
+    return traffic.district_rolling_speed(clean(spark, data_dir, fields=["road"]))
 
 
 def city_hourly_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.city_hourly_traffic_rollup(clean(spark, data_dir))
+    return traffic.city_hourly_traffic_rollup(clean(spark, data_dir, fields=["road"]))
 
 
 def busiest_district_per_hour(spark: SparkSession, data_dir: str, start_time=None, end_time=None) -> DataFrame:
@@ -293,16 +300,16 @@ def congested_road_hours(spark: SparkSession, data_dir: str, max_speed: float =
 
 
 def district_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.district_transition_rank(clean(spark, data_dir))
+    return graph.district_transition_rank(clean(spark, data_dir, fields=FLOW_FIELDS))
 
 
 def vehicle_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
-    return clustering.vehicle_hotspot_clusters(clean(spark, data_dir), k)
+    return clustering.vehicle_hotspot_clusters(clean(spark, data_dir, fields=["coordinates"]), k)
 
 
 def congestion_level_classifier(spark: SparkSession, data_dir: str, split_date=dt.date(2024, 3, 25)) -> DataFrame:
     out = run_dir(spark, "congestion_level_classifier")
-    c = _written(clean(spark, data_dir), f"{out}/clean")
+    c = _written(clean(spark, data_dir, fields=MODEL_FIELDS), f"{out}/clean")
     return ml.congestion_level_classifier(c, f"{out}/model", split_date)
 
 
@@ -310,11 +317,11 @@ def congestion_level_classifier(spark: SparkSession, data_dir: str, split_date=d
 
 
 def approx_distinct_vehicles_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_vehicles_per_district(clean(spark, data_dir))
+    return approx.approx_distinct_vehicles_per_district(clean(spark, data_dir, fields=["road"]))
 
 
 def approx_speed_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_speed_quantiles_by_type(clean(spark, data_dir))
+    return approx.approx_speed_quantiles_by_type(clean(spark, data_dir, fields=["vehicle_type"]))
 
 
 def approx_frequent_alert_descriptions(
@@ -324,7 +331,7 @@ def approx_frequent_alert_descriptions(
 
 
 def sample_clean_readings(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    return approx.sample_clean_readings(clean(spark, data_dir), fraction, seed)
+    return approx.sample_clean_readings(clean(spark, data_dir, fields=["vehicle_type", "road"]), fraction, seed)
 
 
 # ---------------------------------------------------------------- dropped files

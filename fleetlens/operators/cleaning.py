@@ -19,8 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.payload import decode_reading
-from fleetlens.schema import READING_FIELDS
+from fleetlens.functions.payload import decode_reading, reading_schema
 
 READING_KEY = ("vehicle_id", "timestamp")
 MESSAGE_ID = ("partition", "offset")
@@ -41,15 +40,19 @@ def range_rules() -> dict[str, Column]:
     }
 
 
-def decode_readings(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID) -> DataFrame:
+def decode_readings(
+    messages: DataFrame, keep: Sequence[str] = MESSAGE_ID, fields: Sequence[str] | None = None
+) -> DataFrame:
     """One typed reading per message, carrying the ``keep`` envelope columns first.
 
     A payload that is NULL, not UTF-8 JSON or not a JSON object gives a row
-    whose reading fields are all NULL.
+    whose reading fields are all NULL. ``fields`` limits decoding to those
+    top-level fields.
     """
-    r = decode_reading(F.col("value"))
+    schema = reading_schema(fields)
+    r = decode_reading(F.col("value"), fields)
     return messages.select(*keep, r.alias("_r")).select(
-        *keep, *[F.col("_r." + f).alias(f) for f in READING_FIELDS]
+        *keep, *[F.col("_r." + f.name).alias(f.name) for f in schema.fields]
     )
 
 
@@ -80,11 +83,19 @@ def violation_flag(rules: dict[str, Column] | None = None) -> Column:
     return reduce(lambda a, b: a | b, [F.coalesce(r, F.lit(False)) for r in rules.values()])
 
 
-def clean_readings(messages: DataFrame, as_of=None) -> DataFrame:
-    """The clean table: the 17 reading fields in schema order, then ``processing_date``."""
-    decoded = decode_readings(messages)
+def clean_readings(messages: DataFrame, as_of=None, fields: Sequence[str] | None = None) -> DataFrame:
+    """The clean table: the 17 reading fields in schema order, then ``processing_date``.
+
+    ``fields`` keeps only those reading fields (the key, speed and timestamp
+    are always decoded): a query that reads four fields of a wide reading
+    then parses and shuffles only those. The rows kept do not change.
+    """
+    if fields is not None:
+        fields = sorted(set(fields) | set(READING_KEY) | {"speed_kmph"})
+    schema = reading_schema(fields)
+    decoded = decode_readings(messages, fields=fields)
     kept = dedupe_readings(require_fields(decoded))
-    return stamp_processing_date(kept.select(*READING_FIELDS), as_of)
+    return stamp_processing_date(kept.select(*[f.name for f in schema.fields]), as_of)
 
 
 def range_violations(clean: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:

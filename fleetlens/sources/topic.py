@@ -37,7 +37,20 @@ def read_topic(
         )
     if path is None:
         raise ValueError("a file topic needs a path")
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_FIELDS)
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_FIELDS))
+
+
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    A topic stored as a few large row groups would otherwise be decoded by a
+    few tasks. A topic of many files already has enough splits and is left
+    as it is, so large inputs pay no extra shuffle.
+    """
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_topic_stream(
