@@ -28,7 +28,7 @@ def flow_edges(clean: DataFrame) -> DataFrame:
 
 
 def district_transition_rank(
-    clean: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300, check_every: int = 5
+    clean: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300
 ) -> DataFrame:
     """``district, city, rank`` with ranks summing to 1."""
     ensure_checkpoint_dir(clean.sparkSession)
@@ -56,9 +56,11 @@ def district_transition_rank(
     ).checkpoint()
     ranks = node_flags.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     base = (1.0 - damping) / n
+    mass = 0.0
+    if ranks.filter("_dangling").limit(1).count():
+        mass = ranks.filter("_dangling").agg(F.sum("rank")).first()[0] or 0.0
 
-    def step(r: DataFrame) -> DataFrame:
-        mass = r.filter("_dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_mass")).withColumn("_k", F.lit(1))
+    def step(r: DataFrame, dangling_mass: float) -> DataFrame:
         contrib = (
             probs.join(
                 r.select(F.col("district").alias("src_district"), F.col("city").alias("src_city"), "rank"),
@@ -67,31 +69,29 @@ def district_transition_rank(
             .groupBy(F.col("dst_district").alias("district"), F.col("dst_city").alias("city"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
-        return (
-            node_flags.join(contrib, ["district", "city"], "left")
-            .withColumn("_k", F.lit(1))
-            .join(F.broadcast(mass), "_k")
-            .select(
-                "district",
-                "city",
-                "_dangling",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_mass") / F.lit(n))).alias(
-                    "rank"
-                ),
-            )
+        spread_mass = damping * dangling_mass / n
+        return node_flags.join(contrib, ["district", "city"], "left").select(
+            "district",
+            "city",
+            "_dangling",
+            (F.lit(base + spread_mass) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
         )
 
-    for done in range(1, max_iter + 1):
+    for _ in range(max_iter):
         prev = ranks
-        # Each step reads the previous ranks twice; checkpointing every step
-        # keeps the plan from growing with the iteration count.
-        ranks = step(prev).checkpoint()
-        if done % check_every == 0:
-            delta = (
-                ranks.join(prev.select("district", "city", F.col("rank").alias("_prev")), ["district", "city"])
-                .agg(F.sum(F.abs(F.col("rank") - F.col("_prev"))))
-                .first()[0]
+        # Checkpointing every step keeps the plan from growing with the
+        # iteration count; the change and the next dangling mass are two
+        # scalars from one aggregate.
+        ranks = step(prev, mass).checkpoint()
+        stats = (
+            ranks.join(prev.select("district", "city", F.col("rank").alias("_prev")), ["district", "city"])
+            .agg(
+                F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"),
+                F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank"))), F.lit(0.0)).alias("mass"),
             )
-            if delta is not None and delta < tol:
-                break
+            .first()
+        )
+        mass = stats.mass
+        if stats.delta is not None and stats.delta < tol:
+            break
     return ranks.select("district", "city", "rank")
