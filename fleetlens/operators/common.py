@@ -62,6 +62,8 @@ def twin_sql(name: str) -> str:
         "{readable_eta}": _READABLE_SQL.replace("X", "eta"),
         "{readable_hour}": _READABLE_SQL.replace("X", "hour_text"),
     }
+    if "{hourly_traffic}" in text:
+        text = text.replace("{hourly_traffic}", (folder / "hourly_traffic.sql").read_text(encoding="utf-8"))
     for key, value in parts.items():
         text = text.replace(key, value)
     return text

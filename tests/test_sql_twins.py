@@ -70,6 +70,16 @@ def duck(sample_dir):
         "resume_consumer_from_commits",
         "alert_daily_trend",
         "top_speeding_vehicles",
+        "unparseable_timestamps",
+        "engine_off_moving",
+        "congestion_delay_by_district",
+        "destination_flows",
+        "congested_road_hours",
+        "busiest_district_per_hour",
+        "city_hourly_traffic_rollup",
+        "data_quality_report",
+        "high_priority_alerts",
+        "speed_anomaly_readings",
     ],
 )
 def test_query_equals_sql_twin(spark, duck, sample_dir, name):
