@@ -55,19 +55,27 @@ def _misra_gries(counters: int):
     Keeps at most ``2 * counters`` entries; whenever it grows past that, the
     ``counters + 1``-th largest count is subtracted from all and non-positive
     entries are dropped. Every count is then an underestimate by at most
-    ``n / (counters + 1)`` for the ``n`` items the partition saw.
+    ``n / (counters + 1)`` for the ``n`` items the partition saw. The
+    partition's ``n`` is emitted too, as a row with a NULL description.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        seen = 0
         for batch in batches:
+            seen += len(batch)
             counts = batch["description"].value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > 2 * counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary - cut
                 summary = summary[summary > 0]
-        yield pd.DataFrame({"description": summary.index.astype(str), "est_count": summary.values})
+        yield pd.DataFrame(
+            {
+                "description": [*summary.index.astype(str), None],
+                "est_count": [*summary.values.tolist(), seen],
+            }
+        )
 
     return run
 
@@ -77,15 +85,23 @@ def approx_frequent_alert_descriptions(
 ) -> DataFrame:
     """Descriptions making up at least ``support`` of all non-NULL descriptions.
 
-    Each partition keeps a bounded Misra-Gries summary of about ``2 / error``
-    counters; summaries are summed by description. An estimate undercounts
-    by at most ``error * N`` and never overcounts, so keeping estimates of
-    at least ``(support - error) * N`` returns every description at or above
-    ``support`` and none below ``support - error``.
+    One pass over the events: each partition keeps a bounded Misra-Gries
+    summary of about ``2 / error`` counters plus its item count; summaries
+    are summed by description and materialised (a few counters per
+    partition). An estimate undercounts by at most ``error * N`` and never
+    overcounts, so keeping estimates of at least ``(support - error) * N``
+    returns every description at or above ``support`` and none below
+    ``support - error``.
     """
+    from fleetlens.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(events.sparkSession)
     counters = int(math.ceil(1.0 / error))
     described = events.select("description").filter(F.col("description").isNotNull())
-    total = described.count()
     summaries = described.mapInPandas(_misra_gries(counters), "description string, est_count long")
-    merged = summaries.groupBy("description").agg(F.sum("est_count").alias("est_count"))
-    return merged.filter(F.col("est_count") >= F.lit((support - error) * total))
+    merged = summaries.groupBy("description").agg(F.sum("est_count").alias("est_count")).checkpoint()
+    total = merged.filter(F.col("description").isNull()).select("est_count").first()
+    n = 0 if total is None or total[0] is None else total[0]
+    return merged.filter(
+        F.col("description").isNotNull() & (F.col("est_count") >= F.lit((support - error) * n))
+    )
