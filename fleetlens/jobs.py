@@ -409,8 +409,13 @@ def browse_index(spark: SparkSession, data_dir: str, index_name: str = "traffic_
 
 
 def latest_store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the collapsed store (latest copy per key, source included); return the kept copies."""
     out = run_dir(spark, "latest_store_documents")
-    return _written(store_ops.latest_store_documents(store(spark, data_dir)), f"{out}/store")
+    docs = store(spark, data_dir)
+    latest = _written(store_ops.latest_store_documents(docs), f"{out}/latest")
+    collapsed = docs.join(latest.select("index_name", "doc_id"), ["index_name", "doc_id"], "left_semi")
+    _written(collapsed, f"{out}/store", partition_by=["index_name"])
+    return latest
 
 
 def _fresh(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
