@@ -94,10 +94,34 @@ def clean_readings(messages: DataFrame, as_of=None, fields: Sequence[str] | None
         fields = sorted(set(fields) | set(READING_KEY) | {"speed_kmph"})
     schema = reading_schema(fields)
     decoded = decode_readings(messages, fields=fields)
-    kept = dedupe_readings(require_fields(decoded))
+    kept = dedupe_usable(decoded)
     return stamp_processing_date(kept.select(*[f.name for f in schema.fields]), as_of)
 
 
+def dedupe_usable(
+    decoded: DataFrame,
+    keys: Sequence[str] = READING_KEY,
+    required: Sequence[str] = ("speed_kmph", "timestamp"),
+    order_by: Sequence[str] = MESSAGE_ID,
+) -> DataFrame:
+    """``require_fields`` then ``dedupe_readings``, as one ranking.
+
+    Usable rows (all ``required`` fields present) rank before unusable ones
+    within a key, so the first row is the lowest usable ``order_by`` when one
+    exists; keys without a usable row are then dropped. The result equals
+    filtering first, but the filter no longer sits under the ranking, where
+    Spark would push it into the scan and parse each payload again for it.
+    """
+    usable = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required])
+    w = Window.partitionBy(*keys).orderBy(F.col("_usable").desc(), *order_by)
+    return (
+        decoded.withColumn("_usable", usable)
+        .withColumn("_rn", F.row_number().over(w))
+        .filter((F.col("_rn") == 1) & F.col("_usable"))
+        .drop("_rn", "_usable")
+    )
+
+
 def range_violations(clean: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
     """Clean rows that break a range rule; they stay in the clean table too."""
     return clean.filter(violation_flag(rules))
