@@ -8,13 +8,24 @@ as ``TakeOrderedAndProject`` rather than a global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.common import ranked
 from fleetlens.sources.store import alert_documents, metrics_documents, traffic_documents
 
 
+def utc_instant(value) -> Column:
+    """A search bound as an instant: naive times and text without an offset are UTC."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value.strip().replace("Z", "+00:00"))
+    if isinstance(value, dt.datetime) and value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value).cast("timestamp")
+
+
 def alerts_by_severity(store: DataFrame, severity: str = "High") -> DataFrame:
     """Stored alert summaries whose severity equals ``severity`` exactly."""
     return alert_documents(store).filter(F.col("severity") == severity).select(
@@ -48,7 +59,7 @@ def potential_traffic_jams(
 def busy_roads(store: DataFrame, start_time, end_time, limit: int | None = 10) -> DataFrame:
     """The stored road hours in ``[start_time, end_time]`` with the most readings."""
     docs = traffic_documents(store).filter(
-        F.col("hour").between(F.lit(start_time).cast("timestamp"), F.lit(end_time).cast("timestamp"))
+        F.col("hour").between(utc_instant(start_time), utc_instant(end_time))
     )
     order = [
         F.col("vehicle_count").desc_nulls_last(),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.time import SECONDS_PER_HOUR, epoch_seconds
 from fleetlens.operators.aggregates import reading_hour, rounded_mean
+from fleetlens.operators.search import utc_instant
 
 
 def congested_road_hours(traffic: DataFrame, max_speed: float = 20, min_vehicle_count: int = 1) -> DataFrame:
@@ -20,9 +21,9 @@ def busiest_district_per_hour(traffic: DataFrame, start_time=None, end_time=None
     """For each hour in range, every (district, city) with that hour's largest reading count."""
     rows = traffic.filter(F.col("hour").isNotNull())
     if start_time is not None:
-        rows = rows.filter(F.col("hour") >= F.lit(start_time).cast("timestamp"))
+        rows = rows.filter(F.col("hour") >= utc_instant(start_time))
     if end_time is not None:
-        rows = rows.filter(F.col("hour") <= F.lit(end_time).cast("timestamp"))
+        rows = rows.filter(F.col("hour") <= utc_instant(end_time))
     w = Window.partitionBy("hour").orderBy(F.col("vehicle_count").desc())
     return (
         rows.withColumn("_r", F.rank().over(w))

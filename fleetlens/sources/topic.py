@@ -47,8 +47,12 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     few tasks. A topic of many files already has enough splits and is left
     as it is, so large inputs pay no extra shuffle.
     """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 

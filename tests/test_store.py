@@ -122,3 +122,12 @@ def test_reconciliation_statuses(spark):
         for r in store_ops.traffic_store_reconciliation(store, fresh).collect()
     }
     assert got == {(10, "speed_differs"), (11, "only_store"), (12, "only_fresh"), (None, "count_differs")}
+
+
+def test_busy_roads_bounds_are_utc_in_any_session_zone(spark, edge_store):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = search.busy_roads(edge_store, "2024-03-01 08:00", "2024-03-01 08:59:59").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [(r.district, r.city, r.vehicle_count) for r in rows] == [("North", "Alpha", 2)]
