@@ -26,6 +26,8 @@ WINDOW = 50
 SKETCH_BITS = 27
 SKETCH_ROWS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 FACTOR = 0x5851F42D4C957F2D
+#: Makes a second, independent hash of each word from the first.
+MIXER = np.uint64(0xFF51AFD7ED558CCD)
 BITMAP_BITS = 32768
 
 
@@ -112,26 +114,23 @@ def _candidates(docs: DataFrame, window: int, bits: int) -> DataFrame:
                 words = split_words(text)
                 if len(words) < window or doc_id is None or doc_id != doc_id:
                     continue
-                anchor = anchors(word_hashes(words), window)
+                hashes = word_hashes(words)
+                anchor = anchors(hashes, window)
                 maybe = np.ones(len(anchor), bool)
                 for cell in cells(anchor, bits):
                     maybe &= (sketch[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
                 starts = np.flatnonzero(maybe)
                 if not len(starts):
                     continue
-                joined = b" ".join(words)
-                ends = np.cumsum([len(w) + 1 for w in words])
-                begins = np.concatenate(([0], ends[:-1]))
-                spans = zip(begins[starts].tolist(), (ends[starts + window - 1] - 1).tolist())
-                digests = b"".join([xxhash.xxh3_128_digest(joined[a:b]) for a, b in spans])
-                halves = np.frombuffer(digests, "<i8").reshape(-1, 2)
+                own = run_hashes(hashes, window)[starts].view(np.int64)
+                more = run_hashes((hashes ^ (hashes >> np.uint64(29))) * MIXER, window)[starts] >> np.uint64(32)
                 fresh = np.ones(len(starts), bool)
-                fresh[1:] = (halves[1:, 0] != halves[:-1, 0]) | (np.diff(starts) > 1)
+                fresh[1:] = (own[1:] != own[:-1]) | (np.diff(starts) > 1)
                 firsts = np.flatnonzero(fresh)
                 lasts = np.append(firsts[1:], len(starts)) - 1
                 out.append(pd.DataFrame({
-                    "hash": halves[firsts, 0],
-                    "more": halves[firsts, 1].astype(np.int32),
+                    "hash": own[firsts],
+                    "more": more[firsts].astype(np.uint32).view(np.int32),
                     "doc_id": doc_id,
                     "text_key": zlib.crc32(text.encode("utf-8", "replace")),
                     "first": starts[firsts].astype(np.int32),
