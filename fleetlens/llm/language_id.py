@@ -54,8 +54,9 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     if len(langs) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} languages: the model would not fit its memory bound")
     counts = np.zeros((2**SLOT_BITS + 1, len(langs)))
-    found = totals.toPandas()
-    counts[found["slot"], np.searchsorted(langs, found["lang"])] = found["n"]
+    found = totals.toArrow()
+    columns = np.searchsorted(langs, found["lang"].to_pylist()) if langs else []
+    counts[found["slot"].to_numpy(), columns] = found["n"].to_numpy()
     priors = np.log(counts[-1] / max(1, counts[-1].sum()))
     smooth = counts[:-1] + SMOOTHING
     return langs, priors, np.log(smooth / smooth.sum(axis=0)).astype(np.float32)

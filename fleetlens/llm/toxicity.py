@@ -108,12 +108,13 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Machin
     def listed(batches):
         for batch in batches:
             slots = [term_slots(text_or_empty(t)) for t in batch["text"]]
-            yield pd.DataFrame({"slots": slots, "toxic": batch["toxic"]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "slots": slots, "toxic": batch["toxic"]})
 
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "doc_id")
-    found = sample.mapInPandas(listed, "slots array<int>, toxic int").toPandas()
-    found = sorted(zip(map(tuple, found["slots"]), found["toxic"]))  # the same order in every run
-    return fit([np.array(slots, np.int32) for slots, _ in found], np.array([toxic for _, toxic in found], np.float64))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    found = sample.mapInPandas(listed, f"doc_id {id_type}, slots array<int>, toxic int").toArrow().sort_by("doc_id")
+    slots = [own.values.to_numpy() for own in found["slots"]]
+    return fit(slots, found["toxic"].to_numpy().astype(np.float64))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
