@@ -16,6 +16,8 @@ from fleetlens.schema import READING_SCHEMA
 # JSON allows space, tab, line feed and carriage return around a value.
 OBJECT_START = r"^[ \t\r\n]*\{"
 BYTE_ORDER_MARK = "\ufeff"
+#: Neither single quotes nor numbers spelled as words are JSON.
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -32,6 +34,18 @@ def looks_like_object(value: Column | str) -> Column:
     return F.is_valid_utf8(text) & text.rlike(OBJECT_START)
 
 
+def _one_value(text: Column) -> Column:
+    """Whether text is exactly one JSON value: it must parse as the only element of a list and of an object.
+
+    Either test alone lets some text after the value pass. An object that
+    repeats a key counts as JSON only in a session that sets
+    ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    listed, held = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}"))
+    single = (F.json_array_length(listed) == 1) & (F.size(F.json_object_keys(held)) == 1)
+    return F.coalesce(single & F.try_parse_json(listed).isNotNull() & F.try_parse_json(held).isNotNull(), F.lit(False))
+
+
 def payload_problem(value: Column | str) -> Column:
     """Why a payload is not one JSON object, or NULL when it is one.
 
@@ -40,12 +54,11 @@ def payload_problem(value: Column | str) -> Column:
     """
     v = _col(value)
     text = payload_text(v)
-    parsed = F.try_parse_json(text)
     return (
         F.when(v.isNull(), F.lit("null_value"))
         .when(F.octet_length(v) == 0, F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-        .when(parsed.isNull(), F.lit("not_json"))
+        .when(~_one_value(text), F.lit("not_json"))
         .when(~text.rlike(OBJECT_START), F.lit("not_object"))
     )
 
@@ -54,7 +67,7 @@ def is_json_value(value: Column | str) -> Column:
     """True when the payload is valid UTF-8 holding one JSON value of any kind."""
     v = _col(value)
     text = payload_text(v)
-    return F.coalesce(F.is_valid_utf8(text) & F.try_parse_json(text).isNotNull(), F.lit(False))
+    return F.coalesce(F.is_valid_utf8(text) & _one_value(text), F.lit(False))
 
 
 def reading_schema(fields=None) -> StructType:
@@ -76,7 +89,7 @@ def decode_reading(value: Column | str, fields=None) -> Column:
     text = payload_text(value)
     # The gate sits inside from_json's input (NULL text parses to NULL), so
     # Catalyst can still prune the schema of single-field uses.
-    return F.from_json(F.when(looks_like_object(value), text), reading_schema(fields))
+    return F.from_json(F.when(looks_like_object(value), text), reading_schema(fields), STANDARD_JSON)
 
 
 def strip_bom(text: Column | str) -> Column:

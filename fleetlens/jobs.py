@@ -58,7 +58,8 @@ def _table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic(spark, _path(data_dir, MESSAGES))
+    asked = spark.conf.get("spark.fleetlens.topicParallelism", None)
+    return read_topic(spark, _path(data_dir, MESSAGES), parallelism=int(asked) if asked else None)
 
 
 def messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

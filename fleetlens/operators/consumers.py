@@ -52,12 +52,12 @@ def _pending(messages: DataFrame, starts: DataFrame) -> DataFrame:
 def consumer_lag_report(messages: DataFrame, commits: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per consumer group and topic partition: latest commit, end offset, pending messages, lag.
 
-    Groups are paired with the partitions of the topic they committed on (an
-    equi-join on the topic name); both sides are one row per group or
-    partition.
+    Every group that ever committed is paired with every partition of the
+    topic, also one that committed on other topics only; both sides are one
+    row per group or partition.
     """
     parts = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    groups = commits.filter(F.col("topic") == topic).select("topic", "group_id").distinct()
+    groups = commits.select("group_id").distinct().withColumn("topic", F.lit(topic))
     pairs = groups.join(parts, "topic").drop("topic")
     latest = latest_commits(commits, topic).select("group_id", "partition", "committed_offset")
     with_commit = pairs.join(latest, ["group_id", "partition"], "left")

@@ -47,7 +47,8 @@ def congestion_features(clean: DataFrame) -> DataFrame:
     )
 
 
-def congestion_pipeline(num_trees: int = 40, max_depth: int = 10, seed: int = 7) -> Pipeline:
+def congestion_pipeline(num_trees: int = 40, max_depth: int = 10, seed: int = 7, max_bins: int = 32) -> Pipeline:
+    """The untrained stages; ``max_bins`` must exceed the number of values of every categorical column."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
     ]
@@ -56,7 +57,7 @@ def congestion_pipeline(num_trees: int = 40, max_depth: int = 10, seed: int = 7)
         inputCols=NUMERIC + [f"{c}_idx" for c in CATEGORICAL], outputCol="features", handleInvalid="keep"
     )
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, maxBins=128, seed=seed
+        featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed
     )
     return Pipeline(stages=[*indexers, label, assembler, forest])
 
@@ -64,7 +65,9 @@ def congestion_pipeline(num_trees: int = 40, max_depth: int = 10, seed: int = 7)
 def train_congestion_model(clean: DataFrame, split_date=dt.date(2024, 3, 25), **params) -> PipelineModel:
     rows = congestion_features(clean)
     train = rows.filter(F.col("reading_date") < F.lit(str(split_date)).cast("date"))
-    return congestion_pipeline(**params).fit(train)
+    values = train.agg(*[F.countDistinct(c) for c in CATEGORICAL]).first()
+    # One more bin than values, for those that first occur in later readings.
+    return congestion_pipeline(max_bins=max(32, *(n + 1 for n in values)), **params).fit(train)
 
 
 def score_congestion(model: PipelineModel, clean: DataFrame, split_date=dt.date(2024, 3, 25)) -> DataFrame:

@@ -23,8 +23,14 @@ def read_topic(
     *,
     topic: str = DEFAULT_TOPIC,
     kafka_options: dict[str, str] | None = None,
+    parallelism: int | None = None,
 ) -> DataFrame:
-    """Bounded read of every message the topic holds, earliest to latest offset."""
+    """Bounded read of every message the topic holds, earliest to latest offset.
+
+    ``parallelism`` deals the messages of a file topic out to so many tasks,
+    for a topic stored as fewer row groups than there are cores. By default
+    the scan stays as it is and nothing is shuffled.
+    """
     if kafka_options is not None:
         return (
             spark.read.format("kafka")
@@ -37,24 +43,8 @@ def read_topic(
         )
     if path is None:
         raise ValueError("a file topic needs a path")
-    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_FIELDS))
-
-
-def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the cluster has cores.
-
-    A topic stored as a few large row groups would otherwise be decoded by a
-    few tasks. A topic of many files already has enough splits and is left
-    as it is, so large inputs pay no extra shuffle.
-    """
-    try:
-        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
-        return df
-    if splits < target:
-        return df.repartition(target)
-    return df
+    messages = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_FIELDS)
+    return messages.repartition(parallelism) if parallelism else messages
 
 
 def read_topic_stream(

@@ -7,10 +7,12 @@ from datetime import datetime, timedelta
 import numpy as np
 from pyspark.sql import functions as F
 
+from fleetlens.operators.cleaning import clean_and_validate
+from fleetlens.operators.ml import score_congestion, train_congestion_model
 from fleetlens.operators import activity, approx, graph, traffic
 from fleetlens.operators.cleaning import clean_readings
 
-from conftest import reading, topic_frame
+from conftest import at, reading, topic_frame
 
 
 def clean_of(spark, readings):
@@ -137,3 +139,13 @@ def test_rolling_speed_skips_missing_hours(spark):
     ]
     got = {r.hour.hour: (r.rolling_readings, r.rolling_avg_speed) for r in traffic.district_rolling_speed(clean_of(spark, rows)).collect()}
     assert got == {8: (1, 10.0), 9: (2, 15.0), 11: (2, 25.0)}
+
+
+def test_congestion_training_takes_any_number_of_places(spark):
+    payloads = [
+        json.dumps(reading(f"V{i}", at(f"08:{i % 60:02d}:00"), "Car", float(i % 90), (f"District {i // 2}", "Alpha"))).encode()
+        for i in range(600)
+    ]
+    clean, _ = clean_and_validate(topic_frame(spark, payloads), as_of="2024-03-31")
+    model = train_congestion_model(clean, num_trees=2, max_depth=3)
+    assert score_congestion(model, clean, "2024-03-01").count() == 600

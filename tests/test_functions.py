@@ -98,3 +98,21 @@ def test_payload_problem_reasons(spark):
         (None, True),
         (None, True),
     ]
+
+
+@pytest.mark.parametrize(
+    ("payload", "problem"),
+    [
+        ('{"vehicle_id":"A"} xyz', "not_json"), ('{"vehicle_id":"A"}{"b":1}', "not_json"), ("{'vehicle_id':'A'}", "not_json"),
+        ('1,"v":2', "not_json"), ("1,2", "not_json"), (' {"vehicle_id":"A"}\n', None), ("[1]", "not_object"),
+    ],
+)
+def test_a_payload_is_exactly_one_json_value(spark, payload, problem):
+    # Made-up payloads, some deliberately malformed.
+    row = spark.createDataFrame([(payload.encode(),)], "value binary").select(payload_problem("value")).first()
+    assert row[0] == problem
+
+
+def test_a_time_ends_with_its_text(spark):
+    row = spark.range(1).select(readable_time(F.lit("2024-03-01 08:00:00\n")), strict_time(F.lit("2024-03-01 08:00:00\n"))).first()
+    assert tuple(row) == (None, None)
