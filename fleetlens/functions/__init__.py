@@ -1,7 +1,7 @@
 """Column functions: time parsing, key ids and payload decoding."""
 
 from fleetlens.functions.keys import key_id, with_key_id
-from fleetlens.functions.payload import decode_reading, is_json_value, payload_problem
+from fleetlens.functions.payload import is_json_value, parse_readings, payload_problem
 from fleetlens.functions.time import (
     readable_time,
     seconds_between,
@@ -12,9 +12,9 @@ from fleetlens.functions.time import (
 )
 
 __all__ = [
-    "decode_reading",
     "is_json_value",
     "key_id",
+    "parse_readings",
     "payload_problem",
     "readable_time",
     "seconds_between",

@@ -6,10 +6,11 @@ that is not an object, or a JSON object. Only the last one is a reading.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from fleetlens.schema import READING_SCHEMA
 
@@ -78,18 +79,56 @@ def reading_schema(fields=None) -> StructType:
     return StructType([f for f in READING_SCHEMA.fields if f.name in wanted])
 
 
-def decode_reading(value: Column | str, fields=None) -> Column:
-    """The payload parsed against the reading schema; NULL unless it is a JSON object.
+def sole_value(text: Column, kind: str) -> Column:
+    """``text`` parsed as a struct whose list ``v`` holds one value of type ``kind`` and whose ``end`` is 1.
 
-    Names are case-sensitive, unknown fields are ignored and a field whose
-    JSON type does not fit its declared type is NULL while its siblings stay.
-    ``fields`` limits parsing to those top-level fields: the parser skips the
-    rest of each object without building values for it.
+    Anything else means that text is not exactly one JSON value: what follows
+    a value either breaks the parse, adds to the list or hides ``end``.
     """
-    text = payload_text(value)
-    # The gate sits inside from_json's input (NULL text parses to NULL), so
-    # Catalyst can still prune the schema of single-field uses.
-    return F.from_json(F.when(looks_like_object(value), text), reading_schema(fields), STANDARD_JSON)
+    held = F.concat(F.lit('{"v":['), text, F.lit('],"end":1}'))
+    return F.from_json(held, f"struct<v: array<{kind}>, end: int>", STANDARD_JSON)
+
+
+def _untyped_strings(kind: DataType) -> DataType:
+    """``kind`` with VARIANT for each string, which keeps the JSON type of what was given."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _untyped_strings(f.dataType)) for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_untyped_strings(kind.elementType))
+    return VariantType() if isinstance(kind, StringType) else kind
+
+
+def _only_strings(value: Column, kind: DataType) -> Column:
+    """``value`` in type ``kind``: a string where JSON gave a string, else NULL."""
+    if isinstance(kind, StructType):
+        fields = [_only_strings(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _only_strings(element, kind.elementType))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if isinstance(kind, StringType) else value
+
+
+def parse_readings(rows: DataFrame, value: str, keep: Sequence[str], fields: Sequence[str] | None = None) -> DataFrame:
+    """The ``keep`` columns and the reading in column ``value``, one row per row.
+
+    All reading fields are NULL unless the value is one JSON object. Names
+    are case-sensitive, unknown fields are ignored and a field whose JSON type
+    does not fit its declared type is NULL while its siblings stay; one alert
+    that is no object makes the whole list NULL. ``fields`` limits parsing to
+    those top-level fields.
+
+    The reading leaves its parse through a generator. Spark moves later
+    filters no further down than that, so each payload is parsed once.
+    """
+    schema = reading_schema(fields)
+    text = F.when(looks_like_object(value), payload_text(value))
+    parsed = rows.select(*keep, sole_value(text, _untyped_strings(schema).simpleString()).alias("_parsed"))
+    single = F.when((F.col("_parsed.end") == 1) & (F.size("_parsed.v") == 1), F.col("_parsed.v"))
+    readings = parsed.select(*[F.col(c).alias(f"_keep_{c}") for c in keep], F.inline_outer(single))
+    return readings.select(
+        *[F.col(f"_keep_{c}").alias(c) for c in keep],
+        *[_only_strings(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
+    )
 
 
 def strip_bom(text: Column | str) -> Column:

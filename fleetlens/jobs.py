@@ -364,7 +364,7 @@ def file_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     file_side = dropped_files.ingest_reading_files(reading_files(spark, data_dir)).filter(
         F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()
     )
-    topic_side = cleaning.decode_readings(messages(spark, data_dir)).select("vehicle_id", "timestamp")
+    topic_side = cleaning.decode_readings(messages(spark, data_dir), keep=(), fields=cleaning.READING_KEY)
     return file_side.join(topic_side, ["vehicle_id", "timestamp"], "left_anti").select(
         "file_path", "element_index", "vehicle_id", "timestamp"
     )

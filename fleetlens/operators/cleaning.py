@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.payload import decode_reading, reading_schema
+from fleetlens.functions.payload import parse_readings, reading_schema
 
 READING_KEY = ("vehicle_id", "timestamp")
 MESSAGE_ID = ("partition", "offset")
@@ -49,11 +49,7 @@ def decode_readings(
     whose reading fields are all NULL. ``fields`` limits decoding to those
     top-level fields.
     """
-    schema = reading_schema(fields)
-    r = decode_reading(F.col("value"), fields)
-    return messages.select(*keep, r.alias("_r")).select(
-        *keep, *[F.col("_r." + f.name).alias(f.name) for f in schema.fields]
-    )
+    return parse_readings(messages, "value", keep, fields)
 
 
 def require_fields(df: DataFrame, cols: Sequence[str] = ("speed_kmph", "timestamp")) -> DataFrame:
@@ -109,8 +105,7 @@ def dedupe_usable(
     Usable rows (all ``required`` fields present) rank before unusable ones
     within a key, so the first row is the lowest usable ``order_by`` when one
     exists; keys without a usable row are then dropped. The result equals
-    filtering first, but the filter no longer sits under the ranking, where
-    Spark would push it into the scan and parse each payload again for it.
+    filtering first.
     """
     usable = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required])
     w = Window.partitionBy(*keys).orderBy(F.col("_usable").desc(), *order_by)

@@ -30,7 +30,7 @@ def data_quality_report(messages: DataFrame) -> DataFrame:
         payload_problem(F.col("value")).isNull().alias("_obj"),
         "value",
     )
-    readings = decode_readings(decoded, keep=("arrival_date", "_obj"))
+    readings = decode_readings(decoded, keep=("arrival_date", "_obj"), fields=("speed_kmph", "timestamp"))
 
     def among_objects(cond):
         return F.sum(F.when(F.col("_obj") & cond, 1).otherwise(0)).cast("long")
@@ -48,7 +48,9 @@ def data_quality_report(messages: DataFrame) -> DataFrame:
 def late_arrivals(messages: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Messages that arrived more than ``max_lag_seconds`` after their readable reading time."""
     decoded = decode_readings(
-        messages.withColumnRenamed("timestamp", "arrival"), keep=("partition", "offset", "arrival")
+        messages.withColumnRenamed("timestamp", "arrival"),
+        keep=("partition", "offset", "arrival"),
+        fields=("vehicle_id", "timestamp"),
     )
     lag_us = F.unix_micros("arrival") - F.unix_micros("reading_time")
     return (
@@ -61,8 +63,8 @@ def late_arrivals(messages: DataFrame, max_lag_seconds: int = 3600) -> DataFrame
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Payloads stored at two or more messages: copies, first copy and arrival span.
 
-    Payloads are grouped by their SHA-256 digest, so the shuffle carries 32
-    bytes per message instead of the payload itself.
+    Payloads are grouped by their SHA-256 digest, so the shuffle carries 64
+    characters per message instead of the payload itself.
     """
     first = F.min(F.struct("partition", "offset"))
     return (

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from fleetlens.operators import cleaning
+from fleetlens.operators import activity, cleaning, quality
 from fleetlens.schema import READING_FIELDS
 
 from conftest import edge_payloads, topic_frame
@@ -58,6 +58,46 @@ def test_decode_keeps_siblings_of_mistyped_fields(spark):
     assert row.vehicle_type is None
 
 
+def test_only_fitting_json_is_decoded(spark):
+    # Made-up payloads: strings given as other types, and text that is not exactly one JSON object.
+    payloads = {
+        b'{"vehicle_id": 5, "speed_kmph": 1, "road": {"city": 7, "district": "D"}}': (None, 1.0, None, "D"),
+        b'{"vehicle_id": "A", "speed_kmph": "NaN"}': ("A", None, None, None),
+        b'{"vehicle_id": "A"} xyz': (None,) * 4,
+        b'{"vehicle_id": "A"},{"vehicle_id": "B"}': (None,) * 4,
+        b'{"vehicle_id": "A"}] xyz [': (None,) * 4,
+        b"{'vehicle_id': 'A'}": (None,) * 4,
+        b'[{"vehicle_id": "A"}]': (None,) * 4,
+        b' {"vehicle_id": " A ", "road": 5} ': (" A ", None, None, None),
+        b'{"vehicle_id": "\xff"}': (None,) * 4,
+        None: (None,) * 4,
+    }
+    rows = cleaning.decode_readings(topic_frame(spark, list(payloads))).orderBy("offset").select(
+        "vehicle_id", "speed_kmph", "road.city", "road.district"
+    )
+    assert [tuple(r) for r in rows.collect()] == list(payloads.values())
+
+
+def test_one_alert_that_is_no_object_makes_the_list_null(spark):
+    # Made-up readings; a mistyped field inside an alert is NULL alone.
+    payloads = [b'{"alerts": [{"type": "T", "severity": 3}]}', b'{"alerts": [{"type": "T"}, 5]}']
+    rows = cleaning.decode_readings(topic_frame(spark, payloads)).orderBy("offset").collect()
+    assert [(a.type, a.severity) for a in rows[0].alerts] == [("T", None)]
+    assert rows[1].alerts is None
+
+
+def test_later_filters_do_not_parse_again(edge_topic):
+    clean = cleaning.clean_readings(edge_topic, fields=["road", "fuel_level_percentage", "coordinates"])
+    for result in (
+        activity.vehicle_last_known_state(clean),
+        activity.vehicle_daily_activity(cleaning.clean_readings(edge_topic, fields=["alerts"])),
+        quality.unparseable_timestamps(cleaning.clean_readings(edge_topic, fields=["vehicle_type"])),
+        quality.late_arrivals(edge_topic),
+    ):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1
+
+
 def test_violation_counts_has_every_rule(edge_topic):
     clean = cleaning.clean_readings(edge_topic)
     got = {r.rule: r.violations for r in cleaning.violation_counts(clean).collect()}
