@@ -2,16 +2,18 @@
 
 Each job takes a SparkSession and the folder holding ``sensor_messages``,
 ``reading_files``, ``index_documents`` and ``consumer_commits`` (one Parquet
-file or folder each), and returns a DataFrame. Jobs that write tables or
-keep checkpoints do so in a fresh run folder under the session's shared
-output folder (see :mod:`fleetlens.workspace`) and return what they wrote,
-read back.
+file or folder each), and returns a DataFrame. Jobs that write do so under
+the session's shared output folder (see :mod:`fleetlens.workspace`) and
+return what they wrote, read back. The raw snapshot, the vehicle states, the
+serving tables, the traffic index, the merged store and the commit log have
+one lasting place per data folder; everything else gets a fresh run folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,16 +33,18 @@ from fleetlens.operators import (
 )
 from fleetlens.plans.daily import daily_vehicle_etl as run_daily_batch
 from fleetlens.plans.publish import publish_readings
-from fleetlens.plans.serving import load_serving_tables as load_store
+from fleetlens.plans import serving
+from fleetlens.schema import ALERTS_INDEX, METRICS_INDEX, TRAFFIC_INDEX
 from fleetlens.sources import files as dropped_files
 from fleetlens.sources.topic import read_topic, read_topic_stream, snapshot_raw_topic
 from fleetlens.streaming import aggregate_streams, clean_streams, topic_streams
-from fleetlens.workspace import run_dir
+from fleetlens.workspace import run_dir, table_dir
 
 MESSAGES = "sensor_messages"
 FILES = "reading_files"
 STORE = "index_documents"
 COMMITS = "consumer_commits"
+ARCHIVE = "archived_documents"
 
 # Reading fields each family of jobs reads; decoding stops at these.
 METRICS_FIELDS = ["vehicle_type", "estimated_time_of_arrival"]
@@ -126,7 +130,7 @@ def vehicle_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_raw_topic(messages(spark, data_dir), f"{run_dir(spark, 'snapshot_raw_topic')}/raw")
+    return snapshot_raw_topic(messages(spark, data_dir), table_dir(spark, "raw", data_dir))
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,22 +158,27 @@ def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.consumer_lag_report(messages(spark, data_dir), _table(spark, data_dir, COMMITS))
 
 
+def commit_history_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits that went backwards or repeat the one before, to find consumers that read messages again."""
+    return consumers.commit_history_anomalies(_table(spark, data_dir, COMMITS))
+
+
 def resume_consumer_from_commits(
     spark: SparkSession, data_dir: str, group_id: str = "vehicle_consumer", commit_log: str | None = None
 ) -> DataFrame:
     """Read what the group has not committed, then append its new commits to ``commit_log``.
 
     Commits already in ``commit_log`` count with the given ones, so a rerun
-    on the same log right after reads nothing. Without a log, a fresh one is
-    made for this run.
+    on the same log right after reads nothing. By default each data folder
+    and group has one lasting log.
     """
-    commit_log = commit_log or f"{run_dir(spark, 'resume_consumer_from_commits')}/commits"
+    commit_log = commit_log or table_dir(spark, "commits", f"{data_dir}#{group_id}")
     commits = _table(spark, data_dir, COMMITS)
     try:
         commits = commits.unionByName(spark.read.parquet(commit_log))
-    except Exception as exc:  # no commit written to this log yet
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise  # only a log without commits yet may be missing
     out = run_dir(spark, "resume_consumer_read")
     read = _written(consumers.uncommitted_messages(messages(spark, data_dir), commits, group_id), f"{out}/read")
     consumers.next_commits(read, group_id).write.mode("append").parquet(commit_log)
@@ -187,6 +196,11 @@ def vehicle_metrics_strict_time(spark: SparkSession, data_dir: str) -> DataFrame
     return aggregates.vehicle_metrics(clean(spark, data_dir, fields=METRICS_FIELDS), strict_time=True)
 
 
+def vehicle_metrics_normalized_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle metrics with spellings of a type that differ in case or outer spaces taken together."""
+    return aggregates.vehicle_metrics_normalized_type(clean(spark, data_dir, fields=METRICS_FIELDS))
+
+
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.hourly_traffic(clean(spark, data_dir, fields=["road"]))
 
@@ -216,23 +230,29 @@ def daily_vehicle_etl(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 
 def load_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the three aggregates (and alert events) into a fresh store; return the documents.
+    """Load the three aggregates (and alert events) into the serving store, replacing its contents; return the documents."""
+    return _load_store(spark, data_dir, table_dir(spark, "serving", data_dir))
 
-    The clean table is written once and every aggregate reads it back, so
-    the topic is decoded and de-duplicated a single time.
-    """
+
+def _load_store(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """Fill ``store_dir``; the clean table is written once, so the topic is decoded and de-duplicated a single time."""
     out = run_dir(spark, "load_serving_tables")
     c = _written(clean(spark, data_dir), f"{out}/clean")
     ev = _written(aggregates.alert_events(c), f"{out}/alert_events")
-    return load_store(
+    return serving.load_serving_tables(
         aggregates.vehicle_metrics(c),
         aggregates.hourly_traffic(c),
         aggregates.alert_summary(ev),
         ev,
-        f"{out}/store",
+        store_dir,
     )
 
 
+def publish_traffic_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish hourly traffic partitioned by date, so a search in time reads only the days it asks for."""
+    return serving.publish_traffic_index(hourly_traffic(spark, data_dir), table_dir(spark, "traffic_index", data_dir))
+
+
 # ---------------------------------------------------------------- vehicles
 
 
@@ -241,8 +261,8 @@ def vehicle_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_last_known_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "vehicle_last_known_state")
-    return _written(activity.vehicle_last_known_state(clean(spark, data_dir, fields=STATE_FIELDS)), f"{out}/state")
+    state = activity.vehicle_last_known_state(clean(spark, data_dir, fields=STATE_FIELDS))
+    return _written(state, table_dir(spark, "vehicle_state", data_dir))
 
 
 def low_fuel_vehicles(spark: SparkSession, data_dir: str, threshold: int = 15) -> DataFrame:
@@ -250,7 +270,8 @@ def low_fuel_vehicles(spark: SparkSession, data_dir: str, threshold: int = 15) -
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str, gap_minutes: float = 30) -> DataFrame:
-    return activity.vehicle_trips(clean(spark, data_dir, fields=[]), gap_minutes)
+    readings = _written(clean(spark, data_dir, fields=[]), run_dir(spark, "vehicle_trips"))
+    return activity.vehicle_trips(readings, gap_minutes)
 
 
 def engine_off_moving(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +283,10 @@ def top_speeding_vehicles(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def speed_anomaly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.speed_anomaly_readings(clean(spark, data_dir, fields=["vehicle_type"]))
+    out = run_dir(spark, "speed_anomaly_readings")
+    readings = _written(clean(spark, data_dir, fields=["vehicle_type"]), f"{out}/clean")
+    stats = _written(activity.speed_statistics(readings), f"{out}/statistics")
+    return activity.speed_anomaly_readings(readings, stats)
 
 
 def high_priority_alerts(spark: SparkSession, data_dir: str, severity: str = "High", limit: int = 10) -> DataFrame:
@@ -419,17 +443,27 @@ def latest_store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest
 
 
-def _fresh(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    c = _written(clean(spark, data_dir), f"{out}/clean")
-    return store_ops.fresh_keyed(
-        aggregates.vehicle_metrics(c), aggregates.hourly_traffic(c), aggregates.alert_summary(aggregates.alert_events(c))
-    )
+def upsert_search_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge fresh aggregates into the search store and write it in its own columns, one document per key."""
+    fresh = _load_store(spark, data_dir, f"{run_dir(spark, 'upsert_search_store')}/fresh")
+    return _written(store_ops.upsert_documents(store(spark, data_dir), fresh), table_dir(spark, "search_store", data_dir))
 
 
 def merge_aggregates_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "merge_aggregates_into_store")
-    merged = store_ops.merge_aggregates_into_store(store(spark, data_dir), _fresh(spark, data_dir, out))
-    return _written(merged, f"{out}/store")
+    """Write the merged search store; return its keys with their counts and whether they are fresh."""
+    out = f"{run_dir(spark, 'merge_aggregates_into_store')}/fresh"
+    documents = _load_store(spark, data_dir, out)
+    stored = store(spark, data_dir)
+    _written(store_ops.upsert_documents(stored, documents), table_dir(spark, "merged_aggregates", data_dir))
+    metrics, traffic, summary = (spark.read.parquet(f"{out}/{i}") for i in (METRICS_INDEX, TRAFFIC_INDEX, ALERTS_INDEX))
+    return store_ops.merge_aggregates_into_store(stored, store_ops.fresh_keyed(metrics, traffic, summary))
+
+
+def store_document_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defective documents of the live store and of the archive that waits to be restored."""
+    places = {"live": store(spark, data_dir), "archive": _table(spark, data_dir, ARCHIVE)}
+    live, archived = (store_ops.document_defects(docs).select(F.lit(name).alias("stored_in"), "*") for name, docs in places.items())
+    return live.unionByName(archived)
 
 
 def traffic_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,15 +141,20 @@ def top_speeding_vehicles(events: DataFrame, k: int = 10, alert_type: str = "Spe
     return out.select(F.col("rank").cast("int"), "vehicle_id", "speeding_alerts")
 
 
-def speed_anomaly_readings(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
+def speed_statistics(clean: DataFrame) -> DataFrame:
+    """Mean and population deviation of the speed per vehicle type."""
+    return clean.groupBy("vehicle_type").agg(
+        F.avg("speed_kmph").alias("_mean"), F.stddev_pop("speed_kmph").alias("_std")
+    )
+
+
+def speed_anomaly_readings(clean: DataFrame, stats: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Readings whose speed lies more than ``threshold`` population deviations from their type's mean.
 
-    The per-type statistics are a partial aggregation; joining them back is
-    a broadcast when Spark measures them small at run time.
+    ``stats`` is what :func:`speed_statistics` gives. Read from a written
+    table, its size is known when the join is planned: a small one is
+    broadcast, and no vehicle type gathers its readings in one task.
     """
-    stats = clean.groupBy("vehicle_type").agg(
-        F.avg("speed_kmph").alias("_mean"), F.stddev_pop("speed_kmph").alias("_std")
-    )
     z = (F.col("speed_kmph") - F.col("_mean")) / F.col("_std")
     return (
         null_safe_join(clean.select("vehicle_id", "timestamp", "vehicle_type", "speed_kmph"), stats, ["vehicle_type"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.keys import with_key_id
 from fleetlens.functions.time import readable_time, seconds_between, strict_time, utc_hour
 from fleetlens.operators.common import null_safe_join
+from fleetlens.operators.quality import normalized_spelling
 
 
 def rounded_mean(col: Column | str, scale: int) -> Column:
@@ -55,6 +56,28 @@ def vehicle_metrics(clean: DataFrame, strict_time: bool = False) -> DataFrame:
     return with_key_id(out, ["vehicle_type"])
 
 
+def vehicle_metrics_normalized_type(clean: DataFrame) -> DataFrame:
+    """:func:`vehicle_metrics` with vehicle types that differ in case or outer spaces taken together.
+
+    Sums are built per spelling first, so only distinct spellings are folded.
+    """
+    speed, duration = F.col("speed_kmph").cast("double"), trip_duration()
+    spelled = clean.groupBy("vehicle_type").agg(
+        F.sum(speed).alias("_speed"),
+        F.count(speed).alias("_speeds"),
+        F.sum(duration).alias("_duration"),
+        F.count(duration).alias("_durations"),
+        F.count(F.lit(1)).alias("_trips"),
+    )
+    folded = spelled.withColumn("vehicle_type", normalized_spelling(F.col("vehicle_type")))
+    out = folded.groupBy("vehicle_type").agg(
+        F.round(F.try_divide(F.sum("_speed"), F.sum("_speeds")), 2).alias("avg_speed"),
+        F.round(F.try_divide(F.sum("_duration").cast("double"), F.sum("_durations")), 0).alias("avg_trip_duration"),
+        F.sum("_trips").alias("total_trips"),
+    )
+    return with_key_id(out, ["vehicle_type"])
+
+
 def hourly_traffic(clean: DataFrame) -> DataFrame:
     """Per UTC hour, district and city: reading count and mean speed."""
     out = clean.groupBy(

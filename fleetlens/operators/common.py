@@ -27,15 +27,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.select(*[m.alias(k) for m, k in zip(merged, keys)], *rest)
 
 
-def ranked(df: DataFrame, order: Sequence[Column], limit: int | None, name: str = "rank") -> DataFrame:
-    """The first ``limit`` rows by ``order`` (all when None), numbered from 1 in ``name``.
+def ranked(df: DataFrame, order: Sequence[Column], limit: int, name: str = "rank") -> DataFrame:
+    """The first ``limit`` rows by ``order``, numbered from 1 in ``name``.
 
-    With a limit Spark plans a top-k (no global sort); the numbering then
-    runs over at most ``limit`` rows.
+    Spark plans a top-k (no global sort); the numbering then runs over at
+    most ``limit`` rows.
     """
-    top = df.orderBy(*order)
-    if limit is not None:
-        top = top.limit(limit)
+    top = df.orderBy(*order).limit(limit)
     w = Window.orderBy(*order)
     return top.withColumn(name, F.row_number().over(w))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.sources.commits import latest_commits
@@ -100,3 +100,26 @@ def next_commits(read: DataFrame, group_id: str, topic: str = DEFAULT_TOPIC) ->
         F.current_timestamp().alias("committed_at"),
         F.lit(None).cast("string").alias("metadata"),
     )
+
+
+def commit_history_anomalies(commits: DataFrame) -> DataFrame:
+    """Commits below (``backwards``) or at (``repeat``) the offset of the commit just before them.
+
+    The commits of a group, topic and partition are taken by time, then
+    offset, and numbered from 1 in ``position``; repeated rows are separate
+    commits.
+    """
+    history = Window.partitionBy("group_id", "topic", "partition").orderBy("committed_at", "committed_offset")
+    offset, previous = F.col("committed_offset"), F.col("previous_offset")
+    return (
+        commits.select("group_id", "topic", "partition", "committed_at", "committed_offset")
+        .withColumns({
+            "position": F.row_number().over(history).cast("long"),
+            "previous_offset": F.lag("committed_offset").over(history),
+        })
+        .filter(offset <= previous)
+        .select(
+            "group_id", "topic", "partition", "position", "committed_at", "committed_offset", "previous_offset",
+            F.when(offset < previous, "backwards").otherwise("repeat").alias("anomaly"),
+        )
+    )

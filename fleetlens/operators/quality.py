@@ -95,7 +95,7 @@ def unparseable_timestamps(clean: DataFrame) -> DataFrame:
 
 
 @pandas_udf(StringType())
-def _fold(text: pd.Series) -> pd.Series:
+def normalized_spelling(text: pd.Series) -> pd.Series:
     """Unicode white space stripped and full case folding, as Python's ``str`` does it."""
     return text.map(lambda s: None if s is None else s.strip().casefold())
 
@@ -110,7 +110,7 @@ def vehicle_type_spellings(clean: DataFrame) -> DataFrame:
         .groupBy(F.col("vehicle_type").alias("spelling"))
         .agg(F.count(F.lit(1)).alias("readings"))
     )
-    return counts.select("spelling", _fold(F.col("spelling")).alias("normalized"), "readings")
+    return counts.select("spelling", normalized_spelling(F.col("spelling")).alias("normalized"), "readings")
 
 
 def topic_partition_stats(messages: DataFrame) -> DataFrame:

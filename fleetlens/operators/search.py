@@ -56,7 +56,7 @@ def potential_traffic_jams(
     )
 
 
-def busy_roads(store: DataFrame, start_time, end_time, limit: int | None = 10) -> DataFrame:
+def busy_roads(store: DataFrame, start_time, end_time, limit: int = 10) -> DataFrame:
     """The stored road hours in ``[start_time, end_time]`` with the most readings."""
     docs = traffic_documents(store).filter(
         F.col("hour").between(utc_instant(start_time), utc_instant(end_time))
@@ -86,14 +86,14 @@ def top_alert_types(store: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def browse_index(store: DataFrame, index_name: str, limit: int | None = 10) -> DataFrame:
+def browse_index(store: DataFrame, index_name: str, limit: int = 10) -> DataFrame:
     """The first page of one index by ``seq_no`` then ``doc_id``, source text unchanged."""
     docs = store.filter(F.col("index_name") == index_name)
     order = [F.col("seq_no").asc(), F.col("doc_id").asc()]
     return ranked(docs, order, limit).select(F.col("rank").cast("int"), "doc_id", "seq_no", "source")
 
 
-def high_priority_alerts(events: DataFrame, severity: str = "High", limit: int | None = 10) -> DataFrame:
+def high_priority_alerts(events: DataFrame, severity: str = "High", limit: int = 10) -> DataFrame:
     """The newest alert events of ``severity`` (exact), by readable reading time."""
     from fleetlens.functions.time import readable_time
 

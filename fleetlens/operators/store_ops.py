@@ -8,10 +8,17 @@ partial aggregation collapses the copies of a hot key inside each map task.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType
 
-from fleetlens.schema import ALERTS_INDEX, METRICS_INDEX, TRAFFIC_INDEX
+from fleetlens.functions.payload import OBJECT_START, sole_value
+from fleetlens.functions.time import readable_time
+from fleetlens.schema import ALERTS_INDEX, DOCUMENT_KEYS, METRICS_INDEX, TRAFFIC_INDEX
 from fleetlens.sources.store import alert_documents, metrics_documents, traffic_documents
 
 KEY_COLUMNS = ["vehicle_type", "hour", "district", "city", "type", "severity"]
@@ -215,3 +222,75 @@ def traffic_store_reconciliation(store: DataFrame, traffic: DataFrame, tolerance
         s_speed.alias("store_speed"),
         f_speed.alias("fresh_speed"),
     ).filter(F.col("status").isNotNull())
+
+
+@pandas_udf(BooleanType())
+def _same_json(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Whether two documents are equal when parsed: order of fields and spelling of numbers do not count."""
+    return pd.Series([a == b or (None not in (a, b) and json.loads(a) == json.loads(b)) for a, b in zip(left, right)])
+
+
+def _with_keys(store: DataFrame) -> DataFrame:
+    """The store's documents with their key columns, those of other indexes NULL."""
+    parsed = store.withColumn("_k", F.from_json("source", ", ".join(f"{c} string" for c in KEY_COLUMNS)))
+    owners = {field: index for index, fields in DOCUMENT_KEYS.items() for field in fields}
+    keys = {c: F.when(F.col("index_name") == owners[c], F.col(f"_k.{c}")) for c in KEY_COLUMNS}
+    return parsed.withColumns(keys | {"hour": readable_time(keys["hour"])}).drop("_k")
+
+
+def upsert_documents(store: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The store with ``fresh`` documents (``index_name, id, document``) in place of all copies of their keys.
+
+    Other keys keep their latest copy, and other indexes all documents. A
+    replaced document gets the next ``seq_no``; one that is equal and has the
+    same id stays as it is, so a second merge of the same documents changes
+    nothing.
+    """
+    columns = ["index_name", "doc_id", "seq_no", "source"]
+    next_seq = (store.agg(F.max("seq_no")).first()[0] or 0) + 1
+    known = F.col("index_name").isin(*DOCUMENT_KEYS)
+    new = fresh.select(
+        "index_name", F.col("id").cast("string").alias("doc_id"), F.lit(next_seq).cast("long").alias("seq_no"),
+        F.col("document").alias("source"), F.lit(True).alias("_new"),
+    )
+    both = _with_keys(store.where(known).select(*columns, F.lit(False).alias("_new")).unionByName(new))
+    copy = F.struct((-F.col("seq_no")).alias("order"), "doc_id", "seq_no", "source")
+    merged = both.groupBy("index_name", *KEY_COLUMNS).agg(
+        F.min(F.when(~F.col("_new"), copy)).alias("_stored"), F.min(F.when(F.col("_new"), copy)).alias("_fresh")
+    )
+    compared = F.when(F.col("_stored.doc_id") == F.col("_fresh.doc_id"), F.col("_stored.source"))
+    merged = merged.withColumn("_same", _same_json(compared, F.col("_fresh.source")))
+    stays = F.col("_fresh").isNull() | (compared.isNotNull() & F.col("_same"))
+    merged = merged.select("index_name", F.when(stays, F.col("_stored")).otherwise(F.col("_fresh")).alias("_w"))
+    current = merged.select("index_name", "_w.doc_id", "_w.seq_no", "_w.source")
+    return current.unionByName(store.where(~known).select(*columns))
+
+
+def document_defects(store: DataFrame) -> DataFrame:
+    """One row per defect of a stored document: ``index_name, doc_id, defect, field, seq_no``.
+
+    ``missing_key``: a key field is absent or null, as all are when the source
+    is no JSON object. ``bad_hour``: an hour that is no readable date-time
+    text. ``count_above_list``: more alerts counted than descriptions listed.
+    """
+    fields = ", ".join(f"{c}: variant" for c in KEY_COLUMNS)
+    source = F.when(F.col("source").rlike(OBJECT_START), F.col("source"))
+    kind = f"struct<{fields}, alert_count: double, descriptions: array<variant>>"
+    docs = store.select("index_name", "doc_id", "seq_no", sole_value(source, kind).alias("_p"))
+    single = F.when((F.col("_p.end") == 1) & (F.size("_p.v") == 1), F.col("_p.v"))
+    docs = docs.select("index_name", "doc_id", "seq_no", F.inline_outer(single))
+
+    def found(index, condition, defect, field):
+        row = F.struct(F.lit(defect).alias("defect"), F.lit(field).alias("field"))
+        return F.when((F.col("index_name") == index) & condition, row)
+
+    def missing(field):
+        return F.col(field).isNull() | F.is_variant_null(field)
+
+    hour_text = F.when(F.schema_of_variant("hour") == "STRING", F.col("hour").cast("string"))
+    listed = F.when(F.col("descriptions").isNull(), 0).otherwise(F.size("descriptions"))
+    defects = [found(i, missing(f), "missing_key", f) for i, own in DOCUMENT_KEYS.items() for f in own]
+    defects.append(found(TRAFFIC_INDEX, ~missing("hour") & readable_time(hour_text).isNull(), "bad_hour", "hour"))
+    defects.append(found(ALERTS_INDEX, F.col("alert_count") > listed, "count_above_list", "alert_count"))
+    rows = docs.select("index_name", "doc_id", "seq_no", F.inline(F.array_compact(F.array(*defects))))
+    return rows.select("index_name", "doc_id", "defect", "field", "seq_no")

@@ -9,6 +9,8 @@ identical load changes nothing; ``mode="append"`` accumulates copies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,20 +85,41 @@ def load_serving_tables(
     store_dir: str,
     mode: str = "overwrite",
 ) -> DataFrame:
-    """Write the typed index tables and their documents under ``store_dir``; return the documents."""
-    m, t, s = metrics_table(metrics), traffic_table(traffic), alert_summary_table(summary)
-    m.write.mode(mode).parquet(f"{store_dir}/{METRICS_INDEX}")
-    t.write.mode(mode).parquet(f"{store_dir}/{TRAFFIC_INDEX}")
-    s.write.mode(mode).parquet(f"{store_dir}/{ALERTS_INDEX}")
-    if events is not None:
-        alert_events_table(events).write.mode(mode).partitionBy("reading_date").parquet(
-            f"{store_dir}/alert_events"
-        )
-    docs = (
-        to_documents(m, METRICS_INDEX)
-        .unionByName(to_documents(t, TRAFFIC_INDEX))
-        .unionByName(to_documents(s, ALERTS_INDEX))
-    )
-    docs.write.mode(mode).partitionBy("index_name").parquet(f"{store_dir}/documents")
+    """Write the typed index tables and their documents under ``store_dir``; return the documents.
+
+    Documents are made from the written tables, so each aggregate is computed
+    once. With ``mode="append"`` the tables keep earlier rows, and so do the
+    documents.
+    """
     spark = metrics.sparkSession
+    tables = {METRICS_INDEX: metrics_table(metrics), ALERTS_INDEX: alert_summary_table(summary)}
+    for name, table in tables.items():
+        table.write.mode(mode).parquet(f"{store_dir}/{name}")
+    shaped = traffic_table(traffic)
+    write_by_date(shaped.withColumn("hour_date", utc_date("hour")), "hour_date", f"{store_dir}/{TRAFFIC_INDEX}", mode)
+    if events is not None:
+        write_by_date(alert_events_table(events), "reading_date", f"{store_dir}/alert_events", mode)
+    columns = {name: table.columns for name, table in (tables | {TRAFFIC_INDEX: shaped}).items()}
+    docs = [
+        to_documents(spark.read.parquet(f"{store_dir}/{name}").select(*own), name) for name, own in columns.items()
+    ]
+    reduce(DataFrame.unionByName, docs).write.mode("overwrite").partitionBy("index_name").parquet(f"{store_dir}/documents")
     return spark.read.parquet(f"{store_dir}/documents").select("index_name", "id", "document")
+
+
+def write_by_date(table: DataFrame, date: str, path: str, mode: str = "overwrite") -> None:
+    """Write ``table`` partitioned by its column ``date``, in few files per date.
+
+    Rows are first gathered by date; Spark splits dates that are too large for one task.
+    """
+    writer = table.hint("rebalance", F.col(date)).write.mode(mode).option("partitionOverwriteMode", "static")
+    writer.partitionBy(date).parquet(path)
+
+
+def publish_traffic_index(traffic: DataFrame, path: str) -> DataFrame:
+    """Replace the traffic index at ``path``, with nested places and one partition per UTC date; return it."""
+    shaped = traffic_table(traffic, nested_road=True).withColumn("hour_date", utc_date("hour"))
+    write_by_date(shaped, "hour_date", path)
+    return traffic.sparkSession.read.schema(shaped.schema).parquet(path).select(
+        "id", "hour", "road", "vehicle_count", "avg_speed", "hour_date"
+    )

@@ -151,3 +151,10 @@ METRICS_DOC = StructType(
 METRICS_INDEX = "metrics_index"
 TRAFFIC_INDEX = "traffic_df"
 ALERTS_INDEX = "alerts_index"
+
+#: The fields that identify a document of each index.
+DOCUMENT_KEYS = {
+    METRICS_INDEX: ["vehicle_type"],
+    TRAFFIC_INDEX: ["hour", "district", "city"],
+    ALERTS_INDEX: ["type", "severity"],
+}

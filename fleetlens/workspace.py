@@ -5,12 +5,14 @@ Jobs write under the shared folder the session names: the
 the directory given to ``SparkContext.setCheckpointDir``. Written tables
 and checkpoints there survive the loss of any executor. Only a session in
 local mode (one machine) without any of these gets a fresh temporary
-folder; on a cluster a missing setting is an error. Each run gets its own
-sub-folder.
+folder; on a cluster a missing setting is an error. Tables that a job keeps
+have one folder per source and are replaced by the next run; checkpoints and
+intermediate results get a fresh folder each run.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -47,6 +49,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{storage_root(spark)}/checkpoints")
 
 
+def table_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder of table ``name`` made from the data at ``source``: each run replaces the last one's rows."""
+    return f"{storage_root(spark)}/fleetlens/tables/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
