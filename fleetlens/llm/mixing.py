@@ -104,21 +104,24 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, Dat
 
     The first table has one row per document: ``doc_id``, ``size`` (words;
     null has none), ``source_size``, ``target``, ``stratum`` and ``start``,
-    the place of its first word among its source's shuffled words. The second
+    the place of its first word among its source's shuffled words, besides
+    ``source`` and ``text_key`` (a hash of the text). The second
     has one row per piece: ``slot``, ``stratum``, ``start``, ``pass`` (0 for
     the first use of the document), ``first_word`` and ``n_words``. Documents
     without words have no pieces. The same table gives the same mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = stored(docs.select("doc_id", "source", size.alias("size")), "document_sizes")
+    sizes = stored(
+        docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), size.alias("size")), "document_sizes"
+    )
     targets = stored(source_targets(sizes), "source_targets")
     facts = join_side(targets.withColumnRenamed("source", "_source"))
     known = sizes.join(facts, F.col("source").eqNullSafe(F.col("_source")))
     mixed = F.xxhash64(F.lit(SEED), "doc_id")
     known = known.withColumns({"mixed": mixed, "bucket": F.pmod(mixed, F.ceil(F.col("n_docs") / BUCKET_ROWS))})
-    placed = _running(known, ["mixed", "doc_id", "size"], F.col("size"))
+    placed = _running(known, ["mixed", "doc_id", "size", "text_key"], F.col("size"))
     placed = stored(
-        placed.select("doc_id", "size", "source_size", "target", "stratum", "start"), "document_places"
+        placed.select("doc_id", "source", "text_key", "size", "source_size", "target", "stratum", "start"), "document_places"
     )
     total = F.round("target").cast("long")
     uses = placed.where("size > 0").select(
@@ -157,15 +160,31 @@ def mixed_texts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
     A piece keeps its words and the white space after each. Training reads
     the rows in order of ``slot``. Only documents that the mix takes appear.
+    Rows that repeat a document (id, source and text) each have their own
+    pieces; only a table with such rows pays for a shuffle of its texts.
     """
     placed, pieces = mix(docs, block_words)
-    ids = placed.where("size > 0").select("stratum", "start", "doc_id", "size").join(pieces, ["stratum", "start"])
-    own = ["slot", "pass", "first_word", "n_words", "size"]
-    taken = ids.select(F.col("doc_id").alias("_id"), *[F.col(c).alias(f"_{c}") for c in own])
-    words = F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), F.lit(0))
-    cut = F.array_join(F.slice(words, (F.col("_first_word") + 1).cast("int"), F.col("_n_words").cast("int")), "")
-    whole = F.col("_n_words") == F.col("_size")
-    joined = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
-    kept = [F.when(whole, F.col("text")).otherwise(cut).alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    named = [F.col(f"_{c}").alias(c) for c in own[:3] if c not in docs.columns]
-    return joined.select(*kept, *named)
+    document = ["doc_id", "source", "text_key"]
+    with_words = placed.where("size > 0").select("stratum", "start", *document, "size")
+    if not with_words.groupBy(*document).count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates(["doc_id", "source", "text"])
+    own = ["slot", "pass", "first_word", "n_words"]
+    lists = pieces.groupBy("stratum", "start").agg(F.collect_list(F.struct(*own)).alias("pieces"))
+    taken = with_words.join(lists, ["stratum", "start"]).select(
+        *[F.col(c).alias(f"_taken_{c}") for c in (*document, "size", "pieces")]
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_taken_doc_id")) & F.col("source").eqNullSafe(F.col("_taken_source"))
+    joined = docs.join(taken, same & (F.xxhash64("text") == F.col("_taken_text_key")))
+    # A text is split once, however many pieces it is cut into, and not at all if all of them are the whole text.
+    is_cut = F.exists("_taken_pieces", lambda p: p["n_words"] < F.col("_taken_size"))
+    words = F.when(is_cut, F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), F.lit(0)))
+    rows = joined.withColumn("_taken_words", words).select(
+        *docs.columns, "_taken_size", "_taken_words", F.explode("_taken_pieces").alias("_taken")
+    )
+    first, count = (F.col("_taken.first_word") + 1).cast("int"), F.col("_taken.n_words").cast("int")
+    text = F.when(count == F.col("_taken_size"), F.col("text")).otherwise(
+        F.array_join(F.slice("_taken_words", first, count), "")
+    )
+    kept = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns]
+    named = [F.col(f"_taken.{c}").alias(c) for c in own[:3] if c not in docs.columns]
+    return rows.select(*kept, *named)

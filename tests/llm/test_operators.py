@@ -326,6 +326,15 @@ def test_mixed_texts_are_the_pieces_in_even_order(sample):
     assert all(abs(early[s] / total[s] - 0.5) < 0.1 for s in total)
 
 
+def test_mixed_texts_take_repeated_rows_and_ids_as_often_as_reported(odd):
+    taken, words = Counter(), Counter()
+    for r in mixing.mix_report(odd).where("taken > 0").collect():
+        taken[r.doc_id] += r.taken
+    for r in mixing.mixed_texts(odd, block_words=100).select("doc_id", "text").collect():
+        words[r.doc_id] += len(WORDS.findall(r.text))
+    assert words == taken
+
+
 # Web archives
 
 
