@@ -78,3 +78,16 @@ def test_publish_numbers_after_topic_end_and_round_trips(spark, scratch_dir):
     assert sorted(d["vehicle_id"] for d in decoded) == ["A1", "A1", "A1", "A2", "A2"]
     assert any(d.get("extra_field") == 1 for d in decoded)
     assert all("alerts" in d and d["alerts"] is None for d in decoded)
+
+
+def test_a_string_that_spells_an_object_is_no_reading(spark):
+    inner = json.dumps(reading("A1", "2024-03-01 08:00:00", "Car", 10.5))
+    # Made up for the test: a reading, the same as a string, a plain string, a number and null.
+    whole = json.dumps([json.loads(inner), inner, "5", 5, None])
+    cut = json.dumps([inner, json.loads(inner), 5])[:-1]
+    df = file_rows(spark, [whole, cut])
+    got = sorted((r.file_path, r.element_index, r.vehicle_id) for r in files.ingest_reading_files(df).collect())
+    assert [(f, i) for f, i, vehicle in got if vehicle] == [("f0.json", 0), ("f1.json", 1)]
+    assert len(got) == 8
+    texts = {(r.file_path, r.element_index): r.element for r in files.file_elements(df).collect()}
+    assert json.loads(texts["f0.json", 1]) == inner and texts["f0.json", 2] == '"5"' and texts["f0.json", 3] == "5"
