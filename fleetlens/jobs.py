@@ -36,7 +36,7 @@ from fleetlens.plans.publish import publish_readings
 from fleetlens.plans import serving
 from fleetlens.schema import ALERTS_INDEX, METRICS_INDEX, TRAFFIC_INDEX
 from fleetlens.sources import files as dropped_files
-from fleetlens.sources.topic import read_topic, read_topic_stream, snapshot_raw_topic
+from fleetlens.sources.topic import read_topic, read_topic_stream, snapshot_raw_topic, topic_window
 from fleetlens.streaming import aggregate_streams, clean_streams, topic_streams
 from fleetlens.workspace import run_dir, table_dir
 
@@ -45,6 +45,7 @@ FILES = "reading_files"
 STORE = "index_documents"
 COMMITS = "consumer_commits"
 ARCHIVE = "archived_documents"
+BROKER = "topic_messages"
 
 # Reading fields each family of jobs reads; decoding stops at these.
 METRICS_FIELDS = ["vehicle_type", "estimated_time_of_arrival"]
@@ -133,6 +134,20 @@ def snapshot_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_raw_topic(messages(spark, data_dir), table_dir(spark, "raw", data_dir))
 
 
+def extract_topic_window(
+    spark: SparkSession,
+    data_dir: str,
+    topics=("sensor_data", "sensor_data_retry"),
+    start_time: str | None = "2024-03-10T00:00:00Z",
+    end_time: str | None = "2024-03-20T00:00:00Z",
+    start_offsets=None,
+    end_offsets=None,
+) -> DataFrame:
+    """Save chosen topics of a broker between two moments or offsets, replacing the previous extract."""
+    window = topic_window(_table(spark, data_dir, BROKER), topics, start_time, end_time, start_offsets, end_offsets)
+    return snapshot_raw_topic(window, table_dir(spark, "topic_window", data_dir))
+
+
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "quarantine_bad_messages")
     return _written(quality.quarantine_bad_messages(messages(spark, data_dir)), f"{out}/quarantine")

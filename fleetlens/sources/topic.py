@@ -11,7 +11,9 @@ timestamp, timestampType):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.schema import DEFAULT_TOPIC, ENVELOPE_FIELDS, ENVELOPE_SCHEMA
@@ -27,6 +29,7 @@ def read_topic(
 ) -> DataFrame:
     """Bounded read of every message the topic holds, earliest to latest offset.
 
+    A file topic may hold several topics; only the messages of ``topic`` are read.
     ``parallelism`` deals the messages of a file topic out to so many tasks,
     for a topic stored as fewer row groups than there are cores. By default
     the scan stays as it is and nothing is shuffled.
@@ -43,7 +46,7 @@ def read_topic(
         )
     if path is None:
         raise ValueError("a file topic needs a path")
-    messages = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_FIELDS)
+    messages = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).where(F.col("topic") == topic).select(*ENVELOPE_FIELDS)
     return messages.repartition(parallelism) if parallelism else messages
 
 
@@ -72,7 +75,50 @@ def read_topic_stream(
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path).select(*ENVELOPE_FIELDS)
+    return reader.load(path).where(F.col("topic") == topic).select(*ENVELOPE_FIELDS)
+
+
+def _given_offset(offsets: dict[str, dict[int, int]] | None) -> Column:
+    """The offset named for a message's topic and partition, else NULL."""
+    pairs = [
+        F.lit(x) for topic, own in (offsets or {}).items() for partition, at in own.items() for x in (f"{partition} {topic}", at)
+    ]
+    named = F.create_map(*pairs)[F.concat_ws(" ", "partition", "topic")] if pairs else F.lit(None)
+    return named.cast("long")
+
+
+def topic_window(
+    messages: DataFrame,
+    topics: Sequence[str],
+    start_time: str | None = None,
+    end_time: str | None = None,
+    start_offsets: dict[str, dict[int, int]] | None = None,
+    end_offsets: dict[str, dict[int, int]] | None = None,
+) -> DataFrame:
+    """The messages of ``topics`` between two moments or offsets, envelopes unchanged.
+
+    A partition is read from its lowest offset that arrived at or after
+    ``start_time`` (none: not at all) up to, but without, its lowest offset that
+    arrived at or after ``end_time`` (none: to the end). What lies between
+    counts whatever its own arrival time. A time left out means the earliest or
+    latest message. Times are ISO-8601 with an offset or ``Z``. Offsets, as
+    ``{topic: {partition: offset}}``, replace the times where given.
+    """
+    chosen = messages.where(F.col("topic").isin(*topics))
+    since = F.col("timestamp") >= F.lit(start_time).cast("timestamp") if start_time else F.lit(True)
+    until = F.col("timestamp") >= F.lit(end_time).cast("timestamp") if end_time else F.lit(False)
+    bounds = chosen.groupBy("topic", "partition").agg(
+        F.min(F.when(since, F.col("offset"))).alias("_first"), F.min(F.when(until, F.col("offset"))).alias("_end")
+    )
+    bounds = bounds.select(
+        "topic",
+        "partition",
+        F.coalesce(_given_offset(start_offsets), "_first").alias("_first"),
+        F.coalesce(_given_offset(end_offsets), "_end").alias("_end"),
+    )
+    # One row per partition of a topic.
+    inside = (F.col("offset") >= F.col("_first")) & (F.col("_end").isNull() | (F.col("offset") < F.col("_end")))
+    return chosen.join(F.broadcast(bounds), ["topic", "partition"]).where(inside).select(*messages.columns)
 
 
 def snapshot_raw_topic(messages: DataFrame, out_path: str) -> DataFrame:

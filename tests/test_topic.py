@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fleetlens.operators import consumers, quality
+from fleetlens.sources.topic import read_topic, topic_window
 
 from conftest import topic_frame
 
@@ -88,3 +89,32 @@ def test_late_arrivals_floor_seconds(spark):
     )
     got = [(r.offset, r.lag_seconds) for r in quality.late_arrivals(topic, 3600).collect()]
     assert got == [(0, 3600)]
+
+
+def two_topics(spark):
+    """Made-up messages of two topics; arrival days do not rise with the offsets."""
+    days = {("a", 0): [1, 5, 3, 9, 4, 12], ("a", 1): [1, 2], ("A", 0): [5, 6], ("b", 0): [4, 20, 4]}
+    rows = [
+        (None, b"x", topic, partition, 10 + i, dt.datetime(2024, 3, day), 0)
+        for (topic, partition), own in days.items()
+        for i, day in enumerate(own)
+    ]
+    return spark.createDataFrame(rows, ENVELOPE)
+
+
+def places(messages):
+    return sorted((r.topic, r.partition, r.offset) for r in messages.collect())
+
+
+def test_topic_window_by_times_and_offsets(spark):
+    held = two_topics(spark)
+    got = places(topic_window(held, ["a", "b"], "2024-03-04T00:00:00Z", "2024-03-09T00:00:00Z"))
+    assert got == [("a", 0, 11), ("a", 0, 12), ("b", 0, 10)]
+    assert len(places(topic_window(held, ["a"]))) == 8
+    got = places(topic_window(held, ["a"], "2024-03-04T00:00:00Z", None, {"a": {1: 11}}, {"a": {0: 13}}))
+    assert got == [("a", 0, 11), ("a", 0, 12), ("a", 1, 11)]
+
+
+def test_a_file_topic_gives_only_the_topic_asked_for(spark, tmp_path):
+    two_topics(spark).write.parquet(str(tmp_path / "topic"))
+    assert places(read_topic(spark, str(tmp_path / "topic"), topic="A")) == [("A", 0, 10), ("A", 0, 11)]
