@@ -398,17 +398,17 @@ def test_factors_learn_pairs_that_are_harmful_only_together():
     assert score(0, 1) > 0.5 > max(score(0), score(1), score(2, 3))
 
 
-def brute_chance(texts, order, data):
+def brute_chance(texts, order, words):
     """Interpolated modified Kneser-Ney by definition, over dictionaries."""
-    padded = [b"\n" * (order - 1) + t for t in texts]
-    counts = {order: Counter(p[i : i + order] for p in padded for i in range(len(p) - order + 1))}
+    marked = lambda own: ("<s>",) * (order - 1) + tuple(own) + ("</s>",)
+    counts = {order: Counter(p[i : i + order] for p in map(marked, texts) for i in range(len(p) - order + 1))}
     for n in range(order - 1, 0, -1):
-        counts[n] = Counter(g[1:] for g in counts[n + 1])
+        counts[n] = Counter(g[1:] for g in counts[n + 1].keys())
 
     def chance(gram):
         n = len(gram)
         if not n:
-            return 1 / 256
+            return 1 / (len(counts[1]) + 1)
         having = Counter(min(c, 5) for c in counts[n].values())
         discount = [0.5, 0.75, 1.0]
         if having[1] and having[2]:
@@ -421,19 +421,29 @@ def brute_chance(texts, order, data):
         kept_back = sum(discount[min(c, 3) - 1] for c in after)
         return ((own - discount[min(own, 3) - 1] if own else 0) + kept_back * chance(gram[1:])) / sum(after)
 
-    text = b"\n" * (order - 1) + data
-    return -sum(np.log(chance(text[i : i + order])) for i in range(len(data)))
+    text = marked(words)
+    return -sum(np.log(chance(text[i : i + order])) for i in range(len(text) - order + 1))
 
 
-def test_language_model_equals_its_definition_in_any_number_of_shards(spark):
-    trusted = ["the cat sat on the mat", "the dog sat on a log", "a cat and a dog", "été"]
-    model = quality.fit(spark.createDataFrame([(t,) for t in trusted], "text string"), order=3)
-    texts = ["the cat", "zebra été", "", None, "the cat"]
-    docs = spark.createDataFrame([(min(i, 3), t) for i, t in enumerate(texts)], "doc_id long, text string")
-    expected = sorted({(min(i, 3), round(brute_chance([t.encode() for t in trusted], 3, (x or "").encode()), 3)) for i, x in enumerate(texts)})
-    for entries in (10**6, 60):
-        found = quality.surprise(docs, model, 3, entries).collect()
-        assert sorted((r.doc_id, round(r.nats, 3) + 0.0) for r in found) == expected
+def surprises(spark, trusted, texts, **options):
+    """The negative log probability of each text under a model of ``trusted``."""
+    model = quality.fit(spark.createDataFrame([(t, 0) for t in trusted], "text string, half int"))
+    docs = spark.createDataFrame([(t, i, 0) for i, t in enumerate(texts)], "text string, text_key long, half int")
+    return [r.nats for r in quality.surprise(docs, model, **options).orderBy("text_key").collect()]
+
+
+@pytest.mark.parametrize("common", [0.0, 0.05, 2.0])
+def test_language_model_equals_its_definition_however_it_is_looked_up(spark, common):
+    trusted = ["the cat sat on the mat", "the dog sat on a log", "a cat and a dog", "the cat sat on a log", "été"]
+    texts = ["the cat", "zebra été", "", None, "the cat sat on on on the zebra", "dog a and cat a"]
+    expected = [brute_chance([t.split() for t in trusted], 3, (x or "").split()) for x in texts]
+    assert surprises(spark, trusted, texts, common=common) == pytest.approx(expected, abs=1e-3)
+
+
+def test_language_model_judges_the_order_of_long_words(spark):
+    trusted = ["wonderful elephants wander slowly through yellowing grassland"] * 3 + ["slowly through wonderful grassland"]
+    ordered, shuffled = surprises(spark, trusted, [trusted[0], "grassland wander yellowing wonderful through elephants slowly"])
+    assert shuffled > 2 * ordered
 
 
 def test_quality_keeps_good_documents(spark, data_root, odd):
