@@ -446,6 +446,17 @@ def test_language_model_judges_the_order_of_long_words(spark):
     assert shuffled > 2 * ordered
 
 
+def test_each_language_has_its_own_threshold_however_few_documents_are_trusted(spark):
+    texts = [("en", f"the cat {i} sat on the mat and the dog {i % 5} sat on the log") for i in range(30)]
+    texts += [("de", f"ein Hund {i} und Katze {i * 7} liegen") for i in range(6)] + [("fr", "un chat")]
+    docs = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(36)], "doc_id long, quality int")
+    found = quality.score_quality(docs, labels).groupBy("lang").agg(F.collect_set("threshold")).collect()
+    thresholds = {lang: own for lang, own in found}
+    assert all(len(own) == 1 for own in thresholds.values())
+    assert thresholds["de"] > thresholds["en"]
+
+
 def test_quality_keeps_good_documents(spark, data_root, odd):
     folder = os.path.join(data_root, "sf0.1")
     truth = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
