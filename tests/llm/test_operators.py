@@ -463,7 +463,7 @@ def test_quality_keeps_good_documents(spark, data_root, odd):
     found = [r for r in jobs.quality_scores(spark, folder).collect() if r.doc_id in truth]
     accepted = Counter((truth[r.doc_id], r.accepted) for r in found)
     assert accepted[1, True] >= 0.98 * (accepted[1, True] + accepted[1, False])
-    assert accepted[0, False] >= 0.6 * (accepted[0, True] + accepted[0, False])
+    assert accepted[0, False] >= 0.78 * (accepted[0, True] + accepted[0, False])
     labels = spark.createDataFrame([(3, 1), (6, None), (None, 1)], "doc_id long, quality int")
     assert quality.drop_low_quality(odd, labels).columns == odd.columns
 
