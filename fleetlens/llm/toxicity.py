@@ -23,7 +23,7 @@ SLOT_BITS = 18
 FACTORS = 4
 #: Labelled documents that the model is fitted on at most, spread evenly over the ids by hash.
 SAMPLE_ROWS = 20_000
-#: Terms get weights only if their chi-squared statistic with the label is at least this: about one in 100,000 by chance.
+#: Terms get weights only if their chi-squared statistic with the label, in all texts or in those with a telling term, is at least this: about one in 100,000 by chance.
 LEAST_CHI2 = 20.0
 EPOCHS, BATCH, RATE, DECAY = 20, 64, 0.3, 1e-4
 THRESHOLD = 0.3
@@ -61,12 +61,25 @@ def chi_squared(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return n * (toxic * n - seen * positive) ** 2 / np.maximum(spread, 1)
 
 
+def telling_terms(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """For every slot, whether it tells the label by itself or beside a term that does."""
+    alone = chi_squared(documents, labels) >= LEAST_CHI2
+    having: dict[int, list[int]] = {}
+    for i, slots in enumerate(documents):
+        for slot in slots[alone[slots]].tolist():
+            having.setdefault(slot, []).append(i)
+    telling = alone.copy()
+    for places in having.values():
+        telling |= chi_squared([documents[i] for i in places], labels[places]) >= LEAST_CHI2
+    return telling
+
+
 def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Machine:
     """Fit by mini-batches with per-parameter rates; no documents give a machine that scores by its bias alone."""
     weights, factors = np.zeros(2**SLOT_BITS, np.float32), np.zeros((2**SLOT_BITS, FACTORS), np.float32)
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     bias = np.log(rate / (1 - rate))
-    telling = chi_squared(documents, labels) >= LEAST_CHI2
+    telling = telling_terms(documents, labels)
     documents = [d[telling[d]] for d in documents]
     random = np.random.default_rng(seed)
     used = np.flatnonzero(telling)

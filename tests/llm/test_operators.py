@@ -398,6 +398,18 @@ def test_factors_learn_pairs_that_are_harmful_only_together():
     assert score(0, 1) > 0.5 > max(score(0), score(1), score(2, 3))
 
 
+def test_factors_learn_terms_that_tell_nothing_alone():
+    rng = np.random.default_rng(4)
+    texts = [np.flatnonzero(rng.random(6) < 0.5).astype(np.int32) for _ in range(4000)]
+    chance = {(True, True): 1.0, (True, False): 0.4, (False, True): 0.0, (False, False): 0.6}
+    labels = np.array([float(rng.random() < chance[0 in t, 1 in t]) for t in texts])
+    assert toxicity.chi_squared(texts, labels)[1] < toxicity.LEAST_CHI2
+    model = toxicity.fit(texts, labels)
+    score = lambda *terms: toxicity.score(np.array(terms, np.int32), *model)
+    assert score(0, 1) > score(0) + 0.2
+    assert score(1) < score() - 0.2
+
+
 def brute_chance(texts, order, words):
     """Interpolated modified Kneser-Ney by definition, over dictionaries."""
     marked = lambda own: ("<s>",) * (order - 1) + tuple(own) + ("</s>",)
