@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm import (
+    alignment,
     decontaminate,
+    divergence,
     exact_dedup,
     language_id,
+    licenses,
     mixing,
     passages,
     personal_data,
@@ -67,3 +70,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of the benchmark."""
     return decontaminate.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licenses every document names."""
+    return licenses.license_report(table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.align_tokenizers(table(spark, data_dir, "documents"))
