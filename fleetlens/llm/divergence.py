@@ -96,7 +96,9 @@ def term_counts(docs: DataFrame) -> DataFrame:
     copies = texts.mapInPandas(collapse, "lang string, digest binary, source string, text binary, n long")
     together = copies.repartition("lang", "digest").sortWithinPartitions("lang", "digest")
     counted = together.mapInPandas(count_terms, "lang string, source string, term binary, docs long, n long")
-    return counted.groupBy("lang", "source", F.col("term").cast("string").alias("term")).agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    # Tasks have added up their own counts, so one shuffle by term serves this sum and those over all sources.
+    by_term = counted.withColumn("term", F.col("term").cast("string")).repartition("lang", "term")
+    return by_term.groupBy("lang", "term", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
 
 
 def share(n: str, total: str, terms: str) -> Column:
@@ -121,7 +123,7 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
     count as empty ones. Every row of ``docs`` counts, repeated ones too.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = stored(term_counts(docs), "term_counts")
+    counts = term_counts(docs)
     of_term = Window.partitionBy("lang", "term")
     known = counts.withColumns({"docs": F.sum("docs").over(of_term), "lang_n": F.sum("n").over(of_term), "leads": F.min("source").over(of_term) == F.col("source")})
     kept = stored(known.where(F.col("docs") >= least_docs).select("lang", "source", "term", "n", "lang_n", "leads"), "kept_terms")
