@@ -10,17 +10,19 @@ together again, which gives the new shift.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fleetlens.llm.common import stored, text_or_empty
 
@@ -28,6 +30,12 @@ from fleetlens.llm.common import stored, text_or_empty
 COMMON = 5e-6
 #: Characters of text tokenized in one call.
 BLOCK = 1 << 20
+#: How byte-level tokenizers split a text into words before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Where both tokenizers end a token: before a single space between other characters.
+CUT = re.compile(r"(?<=\S)(?= [^ ])")
+#: Characters of segments whose tokens a worker keeps, each segment counted as 20 more: some 150 MB in all.
+HELD_CHARS = 1 << 23
 
 
 def byte_letters() -> dict[str, int]:
@@ -37,27 +45,30 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-@cache
 def load_byte_level(definition: bytes):
-    """A function that tokenizes texts to ids, and the bytes of each id."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, letters = Tokenizer.from_buffer(definition), byte_letters()
-    tokenizer.encode_special_tokens = True
-    pieces = [b""] * tokenizer.get_vocab_size()
-    for token, i in tokenizer.get_vocab().items():
-        pieces[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], pieces
+    """A function that tokenizes a text to ids, and the bytes of each id, from the definition of a byte-level tokenizer."""
+    letters, model = byte_letters(), json.loads(definition)["model"]
+    # All other tokens are special ones; in a text their strings are ordinary text.
+    merged = [m.replace(" ", "") if isinstance(m, str) else "".join(m) for m in model["merges"]]
+    ranks = {bytes(letters[c] for c in token): model["vocab"][token] for token in [*letters, *merged]}
+    if list(ranks.values())[len(letters) :] != sorted(ranks.values())[len(letters) :]:
+        raise ValueError("the merges of the tokenizer must stand in the order of their ids")
+    pieces = [b""] * (max(ranks.values()) + 1)
+    for piece, i in ranks.items():
+        pieces[i] = piece
+    return tiktoken.Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary, pieces
 
 
-@cache
 def load_pieces(model: bytes):
-    """As `load_byte_level`, for a model of text pieces with single bytes as a fallback."""
+    """A function that tokenizes a list of texts to ids, and the bytes of each id, from a model of text pieces with single bytes as a fallback."""
     tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
     ids = range(tokenizer.get_piece_size())
     pieces = [
         bytes([int(p[3:5], 16)]) if tokenizer.is_byte(i) else p.replace("▁", " ").encode()
         for i, p in zip(ids, tokenizer.id_to_piece(list(ids)))
     ]
+    if any(re.search(rb"[^ ] ", p) for p in pieces):
+        raise ValueError("no piece may hold a space after another character")
     return lambda texts: tokenizer.encode(texts, num_threads=1), pieces
 
 
@@ -65,46 +76,103 @@ def shared_ends(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
     """Stretches of tokens that end together, as first index in ``a``, first index in ``b`` and length.
 
     ``a`` and ``b`` hold the rising ends of two token lists over the same
-    bytes. Tokens between two stretches belong to the next shared end.
+    bytes, so their last ends are equal. Tokens between two stretches belong
+    to the next shared end.
     """
-    found, i, j = [], 0, 0
-    while i < len(a) and j < len(b):
-        if a[i] != b[j]:
-            if a[i] < b[j]:
+    found, i, j, tokens = [], 0, 0, len(a)
+    a, b = [*a, -1], [*b, -2]  # Marks that never match stop the probes.
+    while i < tokens:
+        x, y = a[i], b[j]
+        while x != y:
+            if x < y:
                 i += 1
+                x = a[i]
             else:
                 j += 1
-            continue
-        start, reach = i, 1
-        i, j = i + 1, j + 1
-        while reach and i < len(a) and j < len(b):
-            here = a[i : i + reach]
-            if here == b[j : j + reach]:
-                i, j, reach = i + len(here), j + len(here), reach * 2
-            else:
+                y = b[j]
+        start, shift, reach = i, j - i, 2
+        i += 1
+        if a[i] == b[i + shift]:
+            while a[i : i + reach] == b[i + shift : i + shift + reach]:
+                i += reach
+                reach *= 2
+            while reach > 1:
                 reach //= 2
-                # Once a probe fails, only shorter ones can still succeed.
-                while reach:
-                    if a[i : i + reach] == b[j : j + reach]:
-                        i, j = i + reach, j + reach
-                    reach //= 2
-        found.append((start, start + j - i, i - start))
+                if a[i : i + reach] == b[i + shift : i + shift + reach]:
+                    i += reach
+        found.append((start, start + shift, i - start))
+        j = i + shift
     return found
 
 
-def align(ids_a: list[int], ids_b: list[int], pieces_a: list[bytes], pieces_b: list[bytes]) -> tuple[list[int], list[int], str]:
-    """The tokens of each side that end together, and all groups between shared ends as text, ``a1,a2|b1;a3|b2``."""
-    ends_a = list(accumulate(len(pieces_a[t]) for t in ids_a))
-    ends_b = list(accumulate(len(pieces_b[t]) for t in ids_b))
-    names_a, names_b = list(map(str, ids_a)), list(map(str, ids_b))
-    linked_a, linked_b, groups, i, j = [], [], [], 0, 0
-    for at_a, at_b, length in shared_ends(ends_a, ends_b):
-        groups.append(f"{','.join(names_a[i : at_a + 1])}|{','.join(names_b[j : at_b + 1])}")
-        i, j = at_a + length, at_b + length
-        groups += map("|".join, zip(names_a[at_a + 1 : i], names_b[at_b + 1 : j]))
-        linked_a += ids_a[at_a:i]
-        linked_b += ids_b[at_b:j]
-    return linked_a, linked_b, ";".join(groups)
+class Aligner:
+    """Aligned tokens of texts, put together from those of their segments.
+
+    Both tokenizers end a token where texts may be cut, so a segment has the
+    same tokens wherever it stands, and is tokenized and compared once. The
+    segments that are new in a block of texts are compared in one run.
+    """
+
+    def __init__(self, byte_level: bytes, model: bytes):
+        self.encode_a, pieces_a = load_byte_level(byte_level)
+        self.encode_b, self.pieces_b = load_pieces(model)
+        self.lengths_a, self.lengths_b = list(map(len, pieces_a)), list(map(len, self.pieces_b))
+        self.names = [str(i) for i in range(max(len(pieces_a), len(self.pieces_b)))]
+        self.known, self.size = {}, 0
+
+    def compare(self, ids_a: list[int], ids_b: list[int]) -> tuple[list[int], np.ndarray, list[str]]:
+        """For each shared end: the index of its token of A, the ids that end there as ``a << 32 | b``, and its group as text, ``a1,a2|b1``."""
+        ends_a = list(accumulate(map(self.lengths_a.__getitem__, ids_a)))
+        ends_b = list(accumulate(map(self.lengths_b.__getitem__, ids_b)))
+        names_a, names_b = list(map(self.names.__getitem__, ids_a)), list(map(self.names.__getitem__, ids_b))
+        at, linked_a, linked_b, groups, i, j = [], [], [], [], 0, 0
+        for at_a, at_b, length in shared_ends(ends_a, ends_b):
+            end_a, end_b = at_a + length, at_b + length
+            at += range(at_a, end_a)
+            linked_a += ids_a[at_a:end_a]
+            linked_b += ids_b[at_b:end_b]
+            if i < at_a or j < at_b:
+                groups.append(f"{','.join(names_a[i : at_a + 1])}|{','.join(names_b[j : at_b + 1])}")
+                i, j = at_a + 1, at_b + 1
+            groups += map("|".join, zip(names_a[i:end_a], names_b[j:end_b]))
+            i, j = end_a, end_b
+        return at, np.array(linked_a, np.int64) << 32 | np.array(linked_b, np.int64), groups
+
+    def learn(self, segments: list[str]) -> None:
+        """Remember the tokens of each segment: their numbers, links and groups; nothing for one that does not come back byte for byte."""
+        tokens = []
+        for segment, a, b in zip(segments, map(self.encode_a, segments), self.encode_b([s[1:] for s in segments])):
+            # A byte-level tokenizer gives back any text.
+            if b"".join(map(self.pieces_b.__getitem__, b)) == segment.encode():
+                tokens.append((segment, a, b))
+            else:
+                self.known[segment] = None
+        at, links, groups = self.compare(*(list(chain.from_iterable(t[side] for t in tokens)) for side in (1, 2)))
+        cuts = np.searchsorted(at, np.cumsum([len(a) for _, a, _ in tokens])).tolist()
+        for (segment, a, b), start, end in zip(tokens, [0, *cuts], cuts):
+            self.known[segment] = (len(a), len(b), links[start:end].tobytes(), ";".join(groups[start:end]))
+
+    def texts(self, texts: list[str]):
+        """Tokens of A, tokens of B, links and groups of each text with a space before it; None for a text that does not come back."""
+        cut = [CUT.split(" " + text) for text in texts]
+        if self.size > HELD_CHARS:
+            self.known, self.size = {}, 0
+        new = list(set().union(*cut).difference(self.known))
+        self.learn(new)
+        self.size += sum(map(len, new)) + 20 * len(new)
+        for own in cut:
+            found = list(map(self.known.__getitem__, own))
+            if None in found:
+                yield None
+                continue
+            a, b, links, groups = zip(*found)
+            yield sum(a), sum(b), np.frombuffer(b"".join(links), np.int64), ";".join(groups)
+
+
+@cache
+def aligner(byte_level: bytes, model: bytes) -> Aligner:
+    """The one that a worker keeps for a pair of tokenizers."""
+    return Aligner(byte_level, model)
 
 
 def _blocks(texts: list[str]):
@@ -124,19 +192,17 @@ def _aligned(docs: DataFrame, byte_level: bytes, model: bytes) -> DataFrame:
     files = docs.sparkSession.sparkContext.broadcast((byte_level, model))
 
     def compared(batches):
-        (encode_a, pieces_a), (encode_b, pieces_b) = load_byte_level(files.value[0]), load_pieces(files.value[1])
+        aligned = aligner(*files.value)
         for rows in batches:
             at = 0
             for texts in _blocks([text_or_empty(t).encode("utf-8", "replace").decode() for t in rows["text"]]):
                 out = []
-                for text, ids_a, ids_b in zip(texts, encode_a([" " + t for t in texts]), encode_b(texts)):
-                    whole = b" " + text.encode()
-                    if not text or b"".join(map(pieces_a.__getitem__, ids_a)) != whole or b"".join(map(pieces_b.__getitem__, ids_b)) != whole:
+                for text, found in zip(texts, aligned.texts(texts)):
+                    if not text or found is None:
                         out.append((0, 0, 0, "", np.zeros(0, np.int64)))
                         continue
-                    a, b, groups = align(ids_a, ids_b, pieces_a, pieces_b)
-                    links = np.array(a, np.int64) << 32 | np.array(b, np.int64)
-                    out.append((len(ids_a), len(ids_b), len(a), hashlib.sha256(groups.encode()).hexdigest(), links))
+                    n_a, n_b, links, groups = found
+                    out.append((n_a, n_b, len(links), hashlib.sha256(groups.encode()).hexdigest(), links))
                 frame = pd.DataFrame(out, columns=["n_a", "n_b", "n_groups", "groups_sha256", "links"])
                 frame.insert(0, "doc_id", rows["doc_id"].iloc[at : at + len(texts)].array)
                 at += len(texts)
