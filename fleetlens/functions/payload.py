@@ -38,13 +38,18 @@ def looks_like_object(value: Column | str) -> Column:
 def _one_value(text: Column) -> Column:
     """Whether text is exactly one JSON value: it must parse as the only element of a list and of an object.
 
-    Either test alone lets some text after the value pass. An object that
-    repeats a key counts as JSON only in a session that sets
-    ``spark.sql.variant.allowDuplicateKeys``.
+    Either test alone lets some text after the value pass. The parse of what
+    follows the value rejects what those tests are lenient about, such as
+    single quotes.
     """
-    listed, held = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}"))
-    single = (F.json_array_length(listed) == 1) & (F.size(F.json_object_keys(held)) == 1)
-    return F.coalesce(single & F.try_parse_json(listed).isNotNull() & F.try_parse_json(held).isNotNull(), F.lit(False))
+    listed, held = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
+    followed = F.from_json(held, "struct<end: int>", STANDARD_JSON)["end"] == 1
+    return F.coalesce(_only_field(text) & (F.json_array_length(listed) == 1) & followed, F.lit(False))
+
+
+def _only_field(text: Column) -> Column:
+    """Whether an object that holds ``text`` as its field has no other field and does not end before it."""
+    return F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
 
 
 def payload_problem(value: Column | str) -> Column:
@@ -83,9 +88,10 @@ def sole_value(text: Column, kind: str) -> Column:
     """``text`` parsed as a struct whose list ``v`` holds one value of type ``kind`` and whose ``end`` is 1.
 
     Anything else means that text is not exactly one JSON value: what follows
-    a value either breaks the parse, adds to the list or hides ``end``.
+    a value either breaks the parse, adds to the list or hides ``end``. Text
+    that closes the list itself is not parsed at all.
     """
-    held = F.concat(F.lit('{"v":['), text, F.lit('],"end":1}'))
+    held = F.concat(F.lit('{"v":['), F.when(_only_field(text), text), F.lit('],"end":1}'))
     return F.from_json(held, f"struct<v: array<{kind}>, end: int>", STANDARD_JSON)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.payload import OBJECT_START, payload_text
+from fleetlens.functions.payload import is_json_value, parse_readings
 
 
 def topic_log_records(stream: DataFrame) -> DataFrame:
@@ -20,20 +20,8 @@ def topic_log_records(stream: DataFrame) -> DataFrame:
     object and that field is a JSON string; a bad message yields a record
     instead of stopping the stream.
     """
-    text = payload_text(F.col("value"))
-    parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    field = F.variant_get(parsed, "$.vehicle_id", "variant")
-    vehicle = F.when(
-        text.rlike(OBJECT_START) & (F.schema_of_variant(field) == F.lit("STRING")),
-        F.variant_get(parsed, "$.vehicle_id", "string"),
-    )
-    return stream.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrival"),
-        F.coalesce(parsed.isNotNull(), F.lit(False)).alias("is_json"),
-        vehicle.alias("vehicle_id"),
-    )
+    records = stream.select("partition", "offset", F.col("timestamp").alias("arrival"), is_json_value("value").alias("is_json"), "value")
+    return parse_readings(records, "value", ["partition", "offset", "arrival", "is_json"], ["vehicle_id"])
 
 
 def consume_topic_log(stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
