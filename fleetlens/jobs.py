@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.time import readable_time, utc_date
 from fleetlens.operators import (
     activity,
     aggregates,
@@ -24,8 +25,11 @@ from fleetlens.operators import (
     cleaning,
     clustering,
     consumers,
+    forecast,
     graph,
+    journeys,
     ml,
+    profile,
     quality,
     search,
     store_ops,
@@ -33,10 +37,11 @@ from fleetlens.operators import (
 )
 from fleetlens.plans.daily import daily_vehicle_etl as run_daily_batch
 from fleetlens.plans.publish import publish_readings
-from fleetlens.plans import serving
+from fleetlens.plans import serving, traffic_days
 from fleetlens.schema import ALERTS_INDEX, METRICS_INDEX, TRAFFIC_INDEX
 from fleetlens.sources import files as dropped_files
 from fleetlens.sources.topic import read_topic, read_topic_stream, snapshot_raw_topic, topic_window
+from fleetlens.sources.versions import read_latest, write_version
 from fleetlens.streaming import aggregate_streams, clean_streams, topic_streams
 from fleetlens.workspace import run_dir, table_dir
 
@@ -157,6 +162,12 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.data_quality_report(messages(spark, data_dir))
 
 
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields and JSON types every topic of both brokers carries."""
+    parts = [profile.payload_fields(_table(spark, data_dir, name)).select(F.lit(name).alias("source"), "*") for name in (MESSAGES, BROKER)]
+    return parts[0].unionByName(parts[1])
+
+
 def late_arrivals(spark: SparkSession, data_dir: str, max_lag_seconds: int = 3600) -> DataFrame:
     return quality.late_arrivals(messages(spark, data_dir), max_lag_seconds)
 
@@ -268,6 +279,30 @@ def publish_traffic_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.publish_traffic_index(hourly_traffic(spark, data_dir), table_dir(spark, "traffic_index", data_dir))
 
 
+def search_traffic_index(
+    spark: SparkSession,
+    data_dir: str,
+    start_time: str = "2024-03-04 00:00:00",
+    end_time: str = "2024-03-10 23:00:00",
+    limit: int = 10,
+) -> DataFrame:
+    """Publish the traffic index and find the busiest road hours of a time range in it."""
+    return search.search_traffic_index(publish_traffic_index(spark, data_dir), start_time, end_time, limit)
+
+
+def refresh_traffic_days(spark: SparkSession, data_dir: str, arrival_date=dt.date(2024, 3, 15)) -> DataFrame:
+    """Bring the kept traffic table up to date after one day's arrivals; return the dates that changed."""
+    landed, traffic = (table_dir(spark, name, data_dir) for name in ("traffic_readings", "traffic_days"))
+    return traffic_days.refresh_traffic_days(messages(spark, data_dir), landed, traffic, arrival_date)
+
+
+def hourly_traffic_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write hourly traffic as it stood on every day; readers keep the previous table until the new one is complete."""
+    path = table_dir(spark, "traffic_history", data_dir)
+    write_version(traffic_days.traffic_history(messages(spark, data_dir)), path)
+    return read_latest(spark, path)
+
+
 # ---------------------------------------------------------------- vehicles
 
 
@@ -289,6 +324,21 @@ def vehicle_trips(spark: SparkSession, data_dir: str, gap_minutes: float = 30) -
     return activity.vehicle_trips(readings, gap_minutes)
 
 
+def alert_incidents(spark: SparkSession, data_dir: str, quiet_minutes: float = 60) -> DataFrame:
+    """Repeated alerts of a vehicle taken together as incidents to act on."""
+    return activity.alert_incidents(events(spark, data_dir), quiet_minutes)
+
+
+def share_readings_without_owners(spark: SparkSession, data_dir: str, secret: str = "fleet") -> DataFrame:
+    """Write clean readings for partners, without owner data or vehicle ids."""
+    return _written(cleaning.without_owners(clean(spark, data_dir), secret), f"{run_dir(spark, 'shared_readings')}/readings")
+
+
+def eta_arrival_errors(spark: SparkSession, data_dir: str, max_hours: float = 6) -> DataFrame:
+    """How far off announced arrival times were, by when vehicles were next seen in their destination district."""
+    return journeys.arrival_errors(clean(spark, data_dir, fields=FLOW_FIELDS), max_hours)
+
+
 def engine_off_moving(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.engine_off_moving(clean(spark, data_dir, fields=["engine_status"]))
 
@@ -343,6 +393,27 @@ def district_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.district_transition_rank(clean(spark, data_dir, fields=FLOW_FIELDS))
 
 
+def fastest_district_routes(
+    spark: SparkSession, data_dir: str, origin=("Market", "Oxdale"), max_gap_minutes: float = 180
+) -> DataFrame:
+    """The fastest route from one district to every other, from travel times that vehicles showed."""
+    readings = _written(clean(spark, data_dir, fields=["road"]), run_dir(spark, "fastest_district_routes"))
+    at_origin = (F.col("road.district") == origin[0]) & (F.col("road.city") == origin[1]) & F.col("vehicle_id").isNotNull()
+    start = readings.where(at_origin & readable_time("timestamp").isNotNull()).select("road.district", "road.city")
+    return journeys.fastest_routes(journeys.leg_times(readings, max_gap_minutes), start)
+
+
+def forecast_district_speed(spark: SparkSession, data_dir: str, split_date=dt.date(2024, 3, 25)) -> DataFrame:
+    """Forecast hourly speeds from ``split_date`` on by what came before; the model and its error are saved."""
+    out = run_dir(spark, "forecast_district_speed")
+    hours = _written(hourly_traffic(spark, data_dir), f"{out}/traffic").where("hour IS NOT NULL")
+    later = utc_date("hour") >= F.lit(split_date)
+    model = _written(forecast.fit_speed_model(hours.where(~later)), f"{out}/model")
+    forecasts = _written(forecast.predict_speed(hours.where(later), model), f"{out}/forecast")
+    _written(forecast.forecast_error(forecasts), f"{out}/error")
+    return forecasts.select("hour", "district", "city", F.col("avg_speed").alias("actual_speed"), "predicted_speed")
+
+
 def vehicle_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     return clustering.vehicle_hotspot_clusters(clean(spark, data_dir, fields=["coordinates"]), k)
 
@@ -524,11 +595,11 @@ def stream_alert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/alert_events").drop("reading_date")
 
 
-def _aggregate_stream(spark: SparkSession, data_dir: str, name: str, start) -> DataFrame:
+def _aggregate_stream(spark: SparkSession, data_dir: str, name: str, start, read=read_latest) -> DataFrame:
     out = run_dir(spark, name)
     path = _stream_clean(spark, data_dir, out)
     start(clean_streams.read_clean_stream(spark, path), f"{out}/{name}", f"{out}/checkpoints/{name}").awaitTermination()
-    return spark.read.parquet(f"{out}/{name}")
+    return read(spark, f"{out}/{name}")
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -545,5 +616,9 @@ def stream_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_traffic_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     return _aggregate_stream(
-        spark, data_dir, "hourly_traffic_watermarked", aggregate_streams.stream_hourly_traffic_watermarked
+        spark,
+        data_dir,
+        "hourly_traffic_watermarked",
+        aggregate_streams.stream_hourly_traffic_watermarked,
+        lambda spark, path: spark.read.parquet(path),
     )

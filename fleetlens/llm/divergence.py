@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ TOP_TERMS = 10
 #: Shares are whole numbers of this part.
 UNIT = 1_000_000_000
 #: Bytes of text, or terms, that a task holds before it passes them on.
-HELD_BYTES, HELD_TERMS = 1 << 25, 1 << 19
+HELD_BYTES, HELD_TERMS = 1 << 25, 1 << 20
 #: ASCII letters in lower case, all other ASCII as a space, the bytes of other characters as they are.
 LETTERS = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 
@@ -65,13 +66,13 @@ def count_terms(batches):
         terms = text.translate(LETTERS).split()
         before = len(occurrences)
         occurrences.update(terms)
-        documents.update(set(terms))
+        documents.update(dict.fromkeys(terms).keys())  # Both counters then hold their terms in the same order.
         size += len(occurrences) - before + 1
 
     def rows():
         for (lang, sources), (documents, occurrences) in held.items():
-            terms, n = list(occurrences), pd.Series(occurrences.values(), dtype="int64")
-            docs = pd.Series([documents[t] for t in terms], dtype="int64")
+            terms = list(occurrences)
+            docs, n = (np.fromiter(counter.values(), np.int64, len(terms)) for counter in (documents, occurrences))
             for source, times in sources:
                 yield pd.DataFrame({"lang": lang, "source": source, "term": terms, "docs": docs * times, "n": n * times})
 

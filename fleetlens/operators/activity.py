@@ -123,6 +123,41 @@ def vehicle_trips(clean: DataFrame, gap_minutes: float = 30, bucket_seconds: int
     )
 
 
+def alert_incidents(events: DataFrame, quiet_minutes: float = 60, bucket_seconds: int = 86400) -> DataFrame:
+    """Alerts of one vehicle and type that follow each other closely, taken together as one incident.
+
+    An incident ends when more than ``quiet_minutes`` pass without such an
+    alert. Incidents are first built per day, which spreads a vehicle with
+    many alerts over tasks, and those that go on at midnight are then joined;
+    ``worst_severity`` ignores case and outer spaces.
+    """
+    quiet = F.lit(int(quiet_minutes * 60_000_000))
+    who = ["vehicle_id", "type"]
+    severity = F.lower(F.trim("severity"))
+    rank = F.when(severity == "high", 3).when(severity == "medium", 2).when(severity == "low", 1)
+    alerts = _timed(events).where("type IS NOT NULL").select(
+        *who, F.unix_micros("_t").alias("_us"), F.floor(epoch_seconds("_t") / bucket_seconds).alias("_b"), rank.alias("_rank")
+    )
+
+    def runs(rows: DataFrame, keys: list[str], first: str, last: str) -> DataFrame:
+        """``rows`` with ``_run``, which grows by one wherever quiet lies between a row and the one before."""
+        order = Window.partitionBy(*keys).orderBy(first, last)
+        starts = F.when(F.col(first) - F.lag(last).over(order) <= quiet, 0).otherwise(1)
+        return rows.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+
+    daily = runs(alerts, [*who, "_b"], "_us", "_us").groupBy(*who, "_b", "_run").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count(F.lit(1)).alias("_alerts"), F.max("_rank").alias("_rank")
+    )
+    whole = runs(daily.drop("_run"), who, "_first", "_last").groupBy(*who, F.col("_run").cast("int").alias("incident_no"))
+    worst = F.max("_rank")
+    return whole.agg(
+        F.timestamp_micros(F.min("_first")).alias("start_time"),
+        F.timestamp_micros(F.max("_last")).alias("end_time"),
+        F.sum("_alerts").alias("alerts"),
+        F.when(worst == 3, "High").when(worst == 2, "Medium").when(worst == 1, "Low").alias("worst_severity"),
+    )
+
+
 def engine_off_moving(clean: DataFrame) -> DataFrame:
     """Readings with speed above 0 while the engine is reported off."""
     return clean.filter(

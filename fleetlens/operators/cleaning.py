@@ -145,3 +145,13 @@ def violation_counts(clean: DataFrame, rules: dict[str, Column] | None = None) -
     sums = [F.sum(F.when(r, 1).otherwise(0)).alias(name) for name, r in rules.items()]
     pairs = ", ".join(f"'{name}', coalesce(`{name}`, 0L)" for name in rules)
     return clean.agg(*sums).selectExpr(f"stack({len(rules)}, {pairs}) as (rule, violations)")
+
+
+def without_owners(clean: DataFrame, secret: str) -> DataFrame:
+    """Clean readings to share with partners: no owner, and a keyed digest in place of the vehicle id.
+
+    ``vehicle_key`` is the SHA-256 of ``secret``, character 31 and the id, so
+    one vehicle's readings can be linked but not traced without the secret.
+    """
+    key = F.sha2(F.concat(F.lit(f"{secret}\x1f"), F.col("vehicle_id")), 256)
+    return clean.select(key.alias("vehicle_key"), *[c for c in clean.columns if c not in ("vehicle_id", "owner", "processing_date")])

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.time import utc_date
 from fleetlens.operators.common import ranked
 from fleetlens.sources.store import alert_documents, metrics_documents, traffic_documents
 
@@ -73,6 +74,19 @@ def busy_roads(store: DataFrame, start_time, end_time, limit: int = 10) -> DataF
     )
 
 
+def search_traffic_index(index: DataFrame, start_time, end_time, limit: int = 10) -> DataFrame:
+    """The busiest road hours in ``[start_time, end_time]`` of the published traffic index.
+
+    The range also bounds the partition column ``hour_date``, so only the
+    dates asked for are read.
+    """
+    start, end = utc_instant(start_time), utc_instant(end_time)
+    inside = F.col("hour_date").between(utc_date(start), utc_date(end)) & F.col("hour").between(start, end)
+    rows = index.where(inside).select("hour", "road.district", "road.city", "vehicle_count", "avg_speed")
+    order = [F.desc("vehicle_count"), *map(F.asc_nulls_first, ("hour", "district", "city"))]
+    return ranked(rows, order, limit).select(F.col("rank").cast("int"), *rows.columns)
+
+
 def top_alert_types(store: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` stored alert summaries with the most alerts; a type can appear more than once."""
     order = [

@@ -107,12 +107,14 @@ def load_serving_tables(
     return spark.read.parquet(f"{store_dir}/documents").select("index_name", "id", "document")
 
 
-def write_by_date(table: DataFrame, date: str, path: str, mode: str = "overwrite") -> None:
+def write_by_date(table: DataFrame, date: str, path: str, mode: str = "overwrite", partitions: str = "static") -> None:
     """Write ``table`` partitioned by its column ``date``, in few files per date.
 
+    Overwriting replaces the whole table, or with ``partitions="dynamic"`` only the dates that ``table`` holds.
+
     Rows are first gathered by date; Spark splits dates that are too large for one task.
     """
-    writer = table.hint("rebalance", F.col(date)).write.mode(mode).option("partitionOverwriteMode", "static")
+    writer = table.hint("rebalance", F.col(date)).write.mode(mode).option("partitionOverwriteMode", partitions)
     writer.partitionBy(date).parquet(path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens import jobs
 from fleetlens.operators import aggregates, ml
 from fleetlens.sources.topic import read_topic
+from fleetlens.sources.versions import read_latest
 from fleetlens.streaming import aggregate_streams, clean_streams
 
 
@@ -94,7 +95,7 @@ def test_stream_metrics_and_events_equal_batch_over_streamed_clean(spark, small_
     aggregate_streams.stream_vehicle_metrics(
         clean_streams.read_clean_stream(spark, clean_path), scratch_dir + "/vm", scratch_dir + "/c2"
     ).awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(scratch_dir + "/vm").collect()), key=repr)
+    got = sorted(map(tuple, read_latest(spark, scratch_dir + "/vm").collect()), key=repr)
     want = sorted(map(tuple, aggregates.vehicle_metrics(streamed).collect()), key=repr)
     assert got == want
     clean_streams.stream_alert_events(

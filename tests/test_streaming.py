@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import aggregates, cleaning
 from fleetlens.sources.topic import read_topic, read_topic_stream
+from fleetlens.sources.versions import read_latest
 from fleetlens.streaming import aggregate_streams, clean_streams, topic_streams
 
 from conftest import edge_payloads, topic_frame
@@ -64,7 +65,7 @@ def test_stream_clean_and_aggregates_equal_batch(spark, scratch_dir):
     assert keys(streamed) == keys(batch)
     assert streamed.count() == 8
 
-    traffic = spark.read.parquet(scratch_dir + "/traffic")
+    traffic = read_latest(spark, scratch_dir + "/traffic")
     expected = aggregates.hourly_traffic(streamed)
     cols = ["hour", "district", "city", "vehicle_count", "avg_speed", "id"]
     assert sorted(map(tuple, traffic.select(cols).collect()), key=str) == sorted(
@@ -74,7 +75,7 @@ def test_stream_clean_and_aggregates_equal_batch(spark, scratch_dir):
     aggregate_streams.stream_alert_summary(
         clean_streams.read_clean_stream(spark, clean_path), scratch_dir + "/summary", ckpt + "/summary"
     ).awaitTermination()
-    summary = {(r.type, r.severity): (r.alert_count, list(r.descriptions)) for r in spark.read.parquet(scratch_dir + "/summary").collect()}
+    summary = {(r.type, r.severity): (r.alert_count, list(r.descriptions)) for r in read_latest(spark, scratch_dir + "/summary").collect()}
     want = {
         (r.type, r.severity): (r.alert_count, list(r.descriptions))
         for r in aggregates.alert_summary(aggregates.alert_events(streamed)).collect()
