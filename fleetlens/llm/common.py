@@ -11,8 +11,8 @@ from fleetlens.workspace import run_dir
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Rows of a few numbers each that may be broadcast: some 50 MB in an executor.
-BROADCAST_ROWS = 1_000_000
+#: Bytes of a table, written as JSON, that may be broadcast.
+BROADCAST_BYTES = 1 << 25
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,17 +31,33 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def join_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df``, a stored table of narrow rows, marked for broadcast if it has at most ``rows`` rows.
+def is_small(df: DataFrame, most_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether all rows of a stored table together are small enough to broadcast."""
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    return (df.agg(F.sum(size)).first()[0] or 0) <= most_bytes
+
+
+def join_side(df: DataFrame) -> DataFrame:
+    """``df``, a stored table, marked for broadcast if it is small.
 
     A larger one is left to a shuffled join, whose skewed keys Spark splits.
     """
-    return F.broadcast(df) if df.count() <= rows else df
+    return F.broadcast(df) if is_small(df) else df
+
+
+def text_key(text: str = "text") -> Column:
+    """A 64-bit hash of a text, which tells rows apart that repeat a ``doc_id``."""
+    return F.xxhash64(text)
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in the stored table ``dropped``; rows without an id stay."""
-    return docs.join(join_side(dropped.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` but for those whose ``doc_id`` and `text_key` are in the stored table ``dropped``.
+
+    Rows without an id stay, and so do other texts under the same id.
+    """
+    side = join_side(dropped.select(F.col("doc_id").alias("_dropped_id"), F.col("text_key").alias("_dropped_key")))
+    same = (F.col("doc_id") == F.col("_dropped_id")) & (text_key() == F.col("_dropped_key"))
+    return docs.join(side, same, "left_anti")
 
 
 def text_or_empty(text) -> str:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import join_side, sha256_of, stored, without
+from fleetlens.llm.common import is_small, join_side, sha256_of, stored, text_key, without
 
 #: ASCII characters between words, once A-Z are lower-cased; all others are word characters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -48,6 +48,20 @@ def benchmark_ngrams(benchmark: DataFrame, ngram: int = NGRAM) -> DataFrame:
     return grams.groupBy("length", "gram").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
 
 
+def _occurrences(words: DataFrame, grams: DataFrame, length: int) -> DataFrame:
+    """Where test n-grams of ``length`` words stand in texts: ``doc_id``, ``text_key``, ``span`` and ``items``."""
+    hashed = F.xxhash64(*[F.get("gram", F.lit(i)) for i in range(length)])
+    grams, windows = grams.select(hashed.alias("hash"), "gram", "items"), _windows(words, length)
+    own = F.slice("words", F.col("at") + 1, length)
+    if is_small(grams):
+        met = windows.join(F.broadcast(grams), "hash").where(own == F.col("gram"))
+    else:
+        # Only the words of the window travel, not those of the whole text.
+        narrow = windows.select("doc_id", "text_key", "at", "hash", own.alias("own"))
+        met = narrow.join(grams, "hash").where("own = gram")
+    return met.select("doc_id", "text_key", F.struct(F.col("at"), (F.col("at") + length).alias("end")).alias("span"), "items")
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, ngram: int = NGRAM) -> DataFrame:
     """One row per document: what of it also stands in the benchmark.
 
@@ -61,23 +75,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, ngram: int = NGRAM) ->
     Windows meet the test n-grams by hash, and the words themselves confirm
     each meeting. The n-grams are broadcast when they are few enough.
     """
+    return _contamination(docs, benchmark, ngram).drop("text_key")
+
+
+def _contamination(docs: DataFrame, benchmark: DataFrame, ngram: int) -> DataFrame:
+    """`contamination` with the ``text_key`` of each document."""
     grams = stored(benchmark_ngrams(benchmark, ngram), "benchmark_ngrams")
-    words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), normalised_words(F.col("text")).alias("words"))
+    words = docs.select("doc_id", text_key().alias("text_key"), normalised_words(F.col("text")).alias("words"))
     lengths = [r.length for r in grams.select("length").distinct().collect()]  # at most ``ngram`` numbers
-    hits = [
-        _windows(words, n)
-        .join(
-            join_side(
-                grams.where(F.col("length") == n).select(
-                    F.xxhash64(*[F.get("gram", F.lit(i)) for i in range(n)]).alias("hash"), "gram", "items"
-                )
-            ),
-            "hash",
-        )
-        .where(F.slice("words", F.col("at") + 1, n) == F.col("gram"))
-        .select("doc_id", "text_key", F.struct(F.col("at"), (F.col("at") + n).alias("end")).alias("span"), "items")
-        for n in sorted(lengths)
-    ]
+    hits = [_occurrences(words, grams.where(F.col("length") == n), n) for n in sorted(lengths)]
     counted = words.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"))
     if hits:
         found = reduce(DataFrame.union, hits).groupBy("doc_id", "text_key").agg(
@@ -94,6 +100,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, ngram: int = NGRAM) ->
     n_hit, items = F.coalesce("n_hit", F.lit(0).cast("long")), F.coalesce("items", F.array().cast("array<string>"))
     return counted.select(
         "doc_id",
+        "text_key",
         "n_words",
         n_hit.alias("n_hit"),
         F.size(items).cast("long").alias("n_items"),
@@ -114,5 +121,5 @@ def _covered(spans: str) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, ngram: int = NGRAM) -> DataFrame:
     """``docs`` without the documents that hold a test window; all columns stay, and so do rows without ``doc_id``."""
-    found = contamination(docs, benchmark, ngram).where("contaminated").select("doc_id")
+    found = _contamination(docs, benchmark, ngram).where("contaminated").select("doc_id", "text_key")
     return without(docs, stored(found, "contaminated"))

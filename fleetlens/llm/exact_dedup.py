@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import stored, text_or_empty, without
+from fleetlens.llm.common import join_side, stored, text_or_empty
 
 AVERAGE, SHORTEST, LONGEST = 4096, 1024, 32768
 ID_BYTES = 16
@@ -128,6 +128,13 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     pays for a shuffle of its texts.
     """
     found = stored(exact_duplicates(docs).select("doc_id", "kept", "text_sha256"), "exact_duplicates")
-    kept = without(docs, stored(found.where("NOT kept"), "exact_copies"))
+    # A text's digest stands for it here: the verdict holds for this text under this id alone.
+    judged = docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    copies = join_side(stored(found.where("NOT kept").select(F.col("doc_id").alias("_copy_id"), F.col("text_sha256").alias("_copy")), "exact_copies"))
+    kept = judged.join(copies, (F.col("doc_id") == F.col("_copy_id")) & (F.col("_digest") == F.col("_copy")), "left_anti").drop("_digest")
     repeated = found.where("kept AND doc_id IS NOT NULL").groupBy("doc_id", "text_sha256").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    if repeated.isEmpty():
+        return kept
+    # Null and empty texts are equal, and rows without an id are not one document.
+    again = kept.where("doc_id IS NOT NULL").withColumn("_text", F.coalesce("text", F.lit(""))).dropDuplicates(["doc_id", "_text"])
+    return again.drop("_text").unionByName(kept.where("doc_id IS NULL"))

@@ -159,7 +159,8 @@ def mixed_texts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix itself: the columns of ``docs``, ``text`` cut to one piece, and its ``slot``, ``pass`` and ``first_word``.
 
     A piece keeps its words and the white space after each. Training reads
-    the rows in order of ``slot``. Only documents that the mix takes appear.
+    the rows in order of ``slot``. Where ``docs`` has a column of such a name,
+    it stays, and that of the mix is called ``mix_slot`` and so on. Only documents that the mix takes appear.
     Rows that repeat a document (id, source and text) each have their own
     pieces; only a table with such rows pays for a shuffle of its texts.
     """
@@ -186,5 +187,6 @@ def mixed_texts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
         F.array_join(F.slice("_taken_words", first, count), "")
     )
     kept = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    named = [F.col(f"_taken.{c}").alias(c) for c in own[:3] if c not in docs.columns]
+    taken_names = {c.lower() for c in docs.columns}
+    named = [F.col(f"_taken.{c}").alias(f"mix_{c}" if c in taken_names else c) for c in own[:3]]
     return rows.select(*kept, *named)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import stored, text_or_empty, without
+from fleetlens.llm.common import stored, text_key, text_or_empty, without
 from fleetlens.llm.graph import connected_components
 
 HASH_SEED = 42
@@ -54,15 +54,16 @@ def fingerprint(text: str, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every document; a null text has no words."""
+    """``doc_id``, ``text_key`` and ``fingerprint`` (long) of every document; a null text has no words."""
 
     def hashed(batches):
         for rows in batches:
             prints = [fingerprint(text_or_empty(t), shingle) for t in rows["text"]]
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "fingerprint": np.array(prints, np.int64)})
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "text_key": rows["text_key"], "fingerprint": np.array(prints, np.int64)})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(hashed, f"doc_id {id_type}, fingerprint long")
+    rows = docs.select("doc_id", text_key().alias("text_key"), "text")
+    return rows.mapInPandas(hashed, f"doc_id {id_type}, text_key long, fingerprint long")
 
 
 def close_pairs(prints: DataFrame, max_distance: int = 2, segments: int = 16) -> DataFrame:
@@ -99,7 +100,7 @@ def close_pairs(prints: DataFrame, max_distance: int = 2, segments: int = 16) ->
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` and ``component_id``.
+    """One row per document: ``doc_id``, ``text_key``, ``fingerprint`` and ``component_id``.
 
     Documents are linked when their fingerprints differ in at most
     ``max_distance`` bits; ``component_id`` is the smallest ``doc_id`` that
@@ -116,17 +117,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     )
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = linked.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(classes, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: that with the smallest ``doc_id``.
 
-    All columns stay. Rows that repeat a ``doc_id`` count as one document,
-    and rows without one stay.
+    All columns stay. Where rows repeat that id, each text of the group under
+    it stays; rows without an id stay as well.
     """
     found = near_duplicates(docs, shingle, max_distance)
-    return without(docs, stored(found.where("doc_id <> component_id").select("doc_id"), "near_duplicates"))
+    return without(docs, stored(found.where("doc_id <> component_id").select("doc_id", "text_key"), "near_duplicates"))
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:

@@ -135,9 +135,9 @@ def archive_report(pages: DataFrame) -> DataFrame:
     path = run_dir(spark, "archives")
     write_archives(resolve_revisits(pages), path)
     found = stored(read_archives(spark, path).drop("html", "uri"), "archive_records")
-    lengths = found.where("record_type = 'response'").groupBy("record_id").agg(F.max("payload_bytes").alias("full"))
+    lengths = found.where("record_type = 'response'").groupBy("record_id", "digest").agg(F.max("payload_bytes").alias("full"))
     number = lambda urn: F.nullif(F.regexp_extract(urn, "<urn:page:(.*)>", 1), F.lit("")).cast(pages.schema["page_id"].dataType)
-    joined = found.join(lengths.withColumnRenamed("record_id", "refers_to"), "refers_to", "left")
+    joined = found.join(lengths.withColumnRenamed("record_id", "refers_to"), ["refers_to", "digest"], "left")
     return joined.select(
         number("record_id").alias("page_id"),
         F.coalesce("payload_bytes", "full").alias("payload_bytes"),
