@@ -25,6 +25,8 @@ FACTORS = 4
 SAMPLE_ROWS = 20_000
 #: Terms get weights only if their chi-squared statistic with the label, in all texts or in those with a telling term, is at least this: about one in 100,000 by chance.
 LEAST_CHI2 = 20.0
+#: Documents of each kind that chance must give for a term to be judged beside another.
+LEAST_EXPECTED = 5
 EPOCHS, BATCH, RATE, DECAY = 20, 64, 0.3, 1e-4
 THRESHOLD = 0.3
 
@@ -51,14 +53,18 @@ def score(slots: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarr
     return float(1 / (1 + np.exp(-np.clip(bias + weights[slots].sum() + pairs, -30, 30))))
 
 
-def chi_squared(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """For every slot, how far its presence and the label are from independent."""
+def chi_squared(documents: list[np.ndarray], labels: np.ndarray, least_expected: float = 0) -> np.ndarray:
+    """For every slot, how far its presence and the label are from independent.
+
+    0 where chance alone would give fewer than ``least_expected`` documents of some kind.
+    """
     slots = np.concatenate([*documents, np.zeros(0, np.int32)])
     seen = np.bincount(slots, minlength=2**SLOT_BITS)
     toxic = np.bincount(slots, np.repeat(labels, [len(d) for d in documents]), 2**SLOT_BITS)
     n, positive = len(labels), labels.sum()
     spread = seen * (n - seen) * positive * (n - positive)
-    return n * (toxic * n - seen * positive) ** 2 / np.maximum(spread, 1)
+    rarest = np.minimum(seen, n - seen) * min(positive, n - positive)
+    return np.where(rarest >= least_expected * n, n * (toxic * n - seen * positive) ** 2 / np.maximum(spread, 1), 0)
 
 
 def telling_terms(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
@@ -70,7 +76,7 @@ def telling_terms(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray
             having.setdefault(slot, []).append(i)
     telling = alone.copy()
     for places in having.values():
-        telling |= chi_squared([documents[i] for i in places], labels[places]) >= LEAST_CHI2
+        telling |= chi_squared([documents[i] for i in places], labels[places], LEAST_EXPECTED) >= LEAST_CHI2
     return telling
 
 
