@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import text_or_empty
+from fleetlens.llm.common import stored, text_or_empty
 
 UNKNOWN = "und"
 SLOT_BITS = 15
 SMOOTHING = 0.5
 BLOCK = 1 << 18
-#: Languages the model may hold: a matrix of 32,768 slots and 4 bytes for each, 64 MB in all.
-MOST_LANGUAGES = 512
+#: Languages that are counted or judged at once: a matrix of 32,768 slots and 4 bytes for each, 32 MB in all.
+LANGUAGES = 256
+#: Languages, their log priors, and the log probability of each slot in each.
+Model = tuple[list[str], np.ndarray, np.ndarray]
 
 
 def ngram_slots(text: str):
@@ -29,71 +34,90 @@ def ngram_slots(text: str):
             yield (grams[:BLOCK] >> np.uint32(32 - SLOT_BITS)).astype(np.int32)
 
 
-def train(labelled: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Languages, log priors and the matrix of log probabilities (slots x languages) from ``text`` and ``lang``.
+def count_slots(labelled: DataFrame) -> DataFrame:
+    """How often each hash slot occurs in each language: ``lang``, ``slot`` and ``n``, from ``text`` and ``lang``.
 
-    Every labelled text is counted, in its own partition first; rows without
-    a language are left out.
+    The slot after the last counts texts. Every labelled text is counted, in
+    its own partition first; rows without a language are left out.
     """
 
+    def rows(counts: dict[str, np.ndarray]):
+        for lang, own in counts.items():
+            slots = np.flatnonzero(own)
+            yield pd.DataFrame({"lang": lang, "slot": slots.astype(np.int32), "n": own[slots]})
+
     def counted(batches):
         counts: dict[str, np.ndarray] = {}
-        for rows in batches:
-            for text, lang in zip(rows["text"], rows["lang"]):
-                own = counts.setdefault(lang, np.zeros(2**SLOT_BITS + 1, np.int64))
+        for batch in batches:
+            for text, lang in zip(batch["text"], batch["lang"]):
+                if lang not in counts:
+                    if len(counts) == LANGUAGES:
+                        yield from rows(counts)
+                        counts = {}
+                    counts[lang] = np.zeros(2**SLOT_BITS + 1, np.int64)
+                own = counts[lang]
                 own[-1] += 1
                 for slots in ngram_slots(text_or_empty(text)):
                     own[:-1] += np.bincount(slots, minlength=2**SLOT_BITS)
-        for lang, own in counts.items():
-            slots = np.flatnonzero(own)
-            yield pd.DataFrame({"lang": lang, "slot": slots.astype(np.int32), "n": own[slots]})
+        yield from rows(counts)
 
     known = labelled.where("lang IS NOT NULL").select("text", "lang")
-    totals = known.mapInPandas(counted, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
-    langs = sorted(r.lang for r in known.select("lang").distinct().limit(MOST_LANGUAGES + 1).collect())
-    if len(langs) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages: the model would not fit its memory bound")
-    counts = np.zeros((2**SLOT_BITS + 1, len(langs)))
-    found = totals.toArrow()
-    columns = np.searchsorted(langs, found["lang"].to_pylist()) if langs else []
-    counts[found["slot"].to_numpy(), columns] = found["n"].to_numpy()
-    priors = np.log(counts[-1] / max(1, counts[-1].sum()))
-    smooth = counts[:-1] + SMOOTHING
-    return langs, priors, np.log(smooth / smooth.sum(axis=0)).astype(np.float32)
-
-
-def identify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) -> DataFrame:
-    """``docs`` with ``lang_pred`` and its probability ``score``, kept columns ``doc_id`` and ``held_out`` before them.
-
-    A null text or one without a letter is ``und`` with score 0, as is every
-    text when no language was learned. Equal likelihoods give the first
-    language by name.
+    return known.mapInPandas(counted, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
+
+
+def model_blocks(counts: DataFrame, languages: int = LANGUAGES) -> Iterator[Model]:
+    """The model in blocks of at most ``languages``: their names, log priors and log probabilities (slots x languages)."""
+    texts = counts.where(F.col("slot") == 2**SLOT_BITS)
+    langs = sorted(r.lang for r in texts.select("lang").collect())
+    total = texts.agg(F.sum("n")).first()[0]
+    for at in range(0, len(langs), languages):
+        own = langs[at : at + languages]
+        found = counts.where(F.col("lang").between(own[0], own[-1])).toArrow()
+        table = np.zeros((2**SLOT_BITS + 1, len(own)))
+        table[found["slot"].to_numpy(), np.searchsorted(own, found["lang"].to_pylist())] = found["n"].to_numpy()
+        smooth = table[:-1] + SMOOTHING
+        yield own, np.log(table[-1] / total), np.log(smooth / smooth.sum(axis=0)).astype(np.float32)
+
+
+def identify(docs: DataFrame, models: Iterable[Model]) -> DataFrame:
+    """``doc_id`` and ``held_out`` of ``docs`` with ``lang_pred`` and its probability ``score``.
+
+    Each block of the model in turn judges every text, which keeps the best
+    language so far, its log likelihood ``top``, and the sum of all
+    likelihoods against it, ``mass``. A null text or one without a letter is
+    ``und`` with score 0, as is every text when no language was learned. Equal
+    likelihoods give the first language by name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, held_out boolean, text string, lang_pred string, top double, mass double"
+    start = {"lang_pred": F.lit(UNKNOWN), "top": F.lit(float("-inf")), "mass": F.lit(0.0)}
+    judged = docs.select("doc_id", "held_out", "text").withColumns(start)
+    for model in models:
+        judged = judged.mapInPandas(_judge(docs.sparkSession.sparkContext.broadcast(model)), schema)
+    return judged.select("doc_id", "held_out", "lang_pred", F.when(F.col("mass") > 0, 1 / F.col("mass")).otherwise(0.0).alias("score"))
+
 
-    def guess(text: str) -> tuple[str, float]:
+def _judge(shared: Broadcast):
+    def better(text: str, lang: str, top: float, mass: float) -> tuple[str, float, float]:
         langs, priors, matrix = shared.value
-        if not langs or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
+        if not any(map(str.isalpha, text)):
+            return lang, top, mass
         total = priors.copy()
         for slots in ngram_slots(text):
             total += matrix[slots].sum(axis=0, dtype=np.float64)
         best = int(total.argmax())
-        return langs[best], float(1 / np.exp(total - total[best]).sum())
+        own = float(np.exp(total - total[best]).sum())
+        if total[best] > top:
+            return langs[best], float(total[best]), own + mass * float(np.exp(top - total[best]))
+        return lang, top, mass + own * float(np.exp(total[best] - top))
 
-    def scored(batches):
+    def judged(batches):
         for rows in batches:
-            guesses = [guess(text_or_empty(t)) for t in rows["text"]]
-            yield pd.DataFrame({
-                "doc_id": rows["doc_id"],
-                "held_out": rows["held_out"],
-                "lang_pred": [g[0] for g in guesses],
-                "score": [g[1] for g in guesses],
-            })
+            found = [better(text_or_empty(t), *state) for t, *state in zip(rows["text"], rows["lang_pred"], rows["top"], rows["mass"])]
+            rows[["lang_pred", "top", "mass"]] = pd.DataFrame(found, columns=["lang_pred", "top", "mass"], index=rows.index)
+            yield rows
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, held_out boolean, lang_pred string, score double"
-    return docs.select("doc_id", "held_out", "text").mapInPandas(scored, schema)
+    return judged
 
 
 def predict_languages(docs: DataFrame) -> DataFrame:
@@ -105,4 +129,5 @@ def predict_languages(docs: DataFrame) -> DataFrame:
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
     folds = docs.select("doc_id", "text", "lang", held_out.alias("held_out"))
-    return identify(folds, train(folds.where("NOT held_out")))
+    counts = stored(count_slots(folds.where("NOT held_out")), "language_counts")
+    return identify(folds, model_blocks(counts))

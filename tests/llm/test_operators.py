@@ -374,6 +374,28 @@ def test_languages_on_held_out_documents(sample, odd):
     assert all((r.lang_pred == "und") == (r.doc_id in blank) for r in strange)
 
 
+def test_language_scores_equal_naive_bayes_in_blocks_of_any_size(spark):
+    # Made-up languages, each with letters of its own among common ones.
+    rng = np.random.default_rng(4)
+    letters = [chr(0x430 + i) for i in range(32)]
+    say = lambda i: "".join(rng.choice([letters[i % 32], letters[i // 32], "a", " "], 40))
+    rows = [(i, say(i % 600), f"l{i % 600:03}") for i in range(1200)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("held_out", F.lit(False))
+    counts = language_id.count_slots(labelled).persist()
+    texts = labelled.where("doc_id < 40")
+    n = np.full((600, 2**language_id.SLOT_BITS), language_id.SMOOTHING)
+    for i, text, _ in rows:
+        for slots in language_id.ngram_slots(text):
+            np.add.at(n[i % 600], slots, 1)
+    chances = np.log(n / n.sum(axis=1, keepdims=True))
+    for size in (600, 256, 7 * 43):
+        found = {r.doc_id: r for r in language_id.identify(texts, language_id.model_blocks(counts, size)).collect()}
+        for i, text, _ in rows[:40]:
+            total = sum(chances[:, slots].sum(axis=1) for slots in language_id.ngram_slots(text))
+            assert found[i].lang_pred == f"l{total.argmax():03}"
+            assert found[i].score == pytest.approx(1 / np.exp(total - total.max()).sum(), rel=1e-3)
+
+
 def test_toxicity_on_held_out_documents(spark, data_root, odd):
     folder = os.path.join(data_root, "sf0.1")
     truth = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
@@ -382,7 +404,7 @@ def test_toxicity_on_held_out_documents(spark, data_root, odd):
     outside = [r for r in found if r.held_out and r.doc_id in truth]
     right = Counter((truth[r.doc_id], r.predicted) for r in outside)
     # One in eight of these labels has no toxic word left in its text.
-    assert right[1, 1] >= 0.8 * (right[1, 0] + right[1, 1])
+    assert right[1, 1] >= 0.85 * (right[1, 0] + right[1, 1])
     assert right[0, 1] <= 0.02 * (right[0, 0] + right[0, 1])
     labels = spark.createDataFrame([(3, 1), (3, None), (6, 0), (None, 1)], "doc_id long, toxic int")
     scores = toxicity.score_toxicity(odd, labels).collect()
