@@ -29,11 +29,13 @@ from fleetlens.llm.common import stored, text_or_empty
 #: Pairs of tokens with at least this share of all links are looked up in a broadcast table: at most 200,000 pairs.
 COMMON = 5e-6
 #: Characters of text tokenized in one call.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 #: How byte-level tokenizers split a text into words before they merge bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Where both tokenizers end a token: before a single space between other characters.
 CUT = re.compile(r"(?<=\S)(?= [^ ])")
+#: Segments that are tokenized and compared as one text.
+RUN = 4096
 #: Characters of segments whose tokens a worker keeps, each segment counted as 20 more: some 150 MB in all.
 HELD_CHARS = 1 << 23
 
@@ -120,15 +122,15 @@ class Aligner:
         self.names = [str(i) for i in range(max(len(pieces_a), len(self.pieces_b)))]
         self.known, self.size = {}, 0
 
-    def compare(self, ids_a: list[int], ids_b: list[int]) -> tuple[list[int], np.ndarray, list[str]]:
-        """For each shared end: the index of its token of A, the ids that end there as ``a << 32 | b``, and its group as text, ``a1,a2|b1``."""
+    def compare(self, ids_a: list[int], ids_b: list[int]) -> tuple[list[int], list[int], list[int], np.ndarray, list[str]]:
+        """Where tokens of A, tokens of B and tokens of both end, the ids that end together as ``a << 32 | b``, and the groups as text, ``a1,a2|b1``."""
         ends_a = list(accumulate(map(self.lengths_a.__getitem__, ids_a)))
         ends_b = list(accumulate(map(self.lengths_b.__getitem__, ids_b)))
         names_a, names_b = list(map(self.names.__getitem__, ids_a)), list(map(self.names.__getitem__, ids_b))
-        at, linked_a, linked_b, groups, i, j = [], [], [], [], 0, 0
+        both, linked_a, linked_b, groups, i, j = [], [], [], [], 0, 0
         for at_a, at_b, length in shared_ends(ends_a, ends_b):
             end_a, end_b = at_a + length, at_b + length
-            at += range(at_a, end_a)
+            both += ends_a[at_a:end_a]
             linked_a += ids_a[at_a:end_a]
             linked_b += ids_b[at_b:end_b]
             if i < at_a or j < at_b:
@@ -136,21 +138,32 @@ class Aligner:
                 i, j = at_a + 1, at_b + 1
             groups += map("|".join, zip(names_a[i:end_a], names_b[j:end_b]))
             i, j = end_a, end_b
-        return at, np.array(linked_a, np.int64) << 32 | np.array(linked_b, np.int64), groups
+        return ends_a, ends_b, both, np.array(linked_a, np.int64) << 32 | np.array(linked_b, np.int64), groups
 
     def learn(self, segments: list[str]) -> None:
-        """Remember the tokens of each segment: their numbers, links and groups; nothing for one that does not come back byte for byte."""
-        tokens = []
-        for segment, a, b in zip(segments, map(self.encode_a, segments), self.encode_b([s[1:] for s in segments])):
-            # A byte-level tokenizer gives back any text.
-            if b"".join(map(self.pieces_b.__getitem__, b)) == segment.encode():
-                tokens.append((segment, a, b))
-            else:
-                self.known[segment] = None
-        at, links, groups = self.compare(*(list(chain.from_iterable(t[side] for t in tokens)) for side in (1, 2)))
-        cuts = np.searchsorted(at, np.cumsum([len(a) for _, a, _ in tokens])).tolist()
-        for (segment, a, b), start, end in zip(tokens, [0, *cuts], cuts):
-            self.known[segment] = (len(a), len(b), links[start:end].tobytes(), ";".join(groups[start:end]))
+        """Remember the tokens of each segment: their numbers, links and groups; nothing for one that does not come back byte for byte.
+
+        The segments are tokenized and compared as one text, so none but the
+        last may end with white space.
+        """
+        text = "".join(segments)
+        ids_a, ids_b = self.encode_a(text), self.encode_b([text[1:]])[0]
+        # A byte-level tokenizer gives back any text.
+        if b"".join(map(self.pieces_b.__getitem__, ids_b)) != text.encode():
+            if len(segments) == 1:
+                self.known[text] = None
+                return
+            half = len(segments) // 2
+            self.learn(segments[:half])
+            self.learn(segments[half:])
+            return
+        *ends, links, groups = self.compare(ids_a, ids_b)
+        borders = np.cumsum(list(map(len, map(str.encode, segments))))
+        n_a, n_b, cuts = (np.searchsorted(own, borders, "right") for own in ends)
+        links, start = links.tobytes(), 0
+        for segment, a, b, end in zip(segments, np.diff(n_a, prepend=0).tolist(), np.diff(n_b, prepend=0).tolist(), cuts.tolist()):
+            self.known[segment] = (a, b, links[8 * start : 8 * end], ";".join(groups[start:end]))
+            start = end
 
     def texts(self, texts: list[str]):
         """Tokens of A, tokens of B, links and groups of each text with a space before it; None for a text that does not come back."""
@@ -158,7 +171,12 @@ class Aligner:
         if self.size > HELD_CHARS:
             self.known, self.size = {}, 0
         new = list(set().union(*cut).difference(self.known))
-        self.learn(new)
+        closed = [segment for segment in new if not segment[-1].isspace()]
+        for at in range(0, len(closed), RUN):
+            self.learn(closed[at : at + RUN])
+        for segment in new:
+            if segment[-1].isspace():
+                self.learn([segment])
         self.size += sum(map(len, new)) + 20 * len(new)
         for own in cut:
             found = list(map(self.known.__getitem__, own))
