@@ -461,17 +461,26 @@ def brute_chance(texts, order, words):
 
 def surprises(spark, trusted, texts, **options):
     """The negative log probability of each text under a model of ``trusted``."""
-    model = quality.fit(spark.createDataFrame([(t, 0) for t in trusted], "text string, half int"))
-    docs = spark.createDataFrame([(t, i, 0) for i, t in enumerate(texts)], "text string, text_key long, half int")
-    return [r.nats for r in quality.surprise(docs, model, **options).orderBy("text_key").collect()]
+    rows = [(t, -1 - i, 0, None) for i, t in enumerate(trusted)] + [(t, i, None, 0) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "text string, text_key long, trains int, judge int")
+    return [r.nats for r in quality.surprise(docs, **options).orderBy("text_key").collect()]
 
 
-@pytest.mark.parametrize("common", [0.0, 0.05, 2.0])
-def test_language_model_equals_its_definition_however_it_is_looked_up(spark, common):
+@pytest.mark.parametrize("block", [1, 10, 1 << 21])
+def test_language_model_equals_its_definition_however_texts_are_dealt(spark, block):
     trusted = ["the cat sat on the mat", "the dog sat on a log", "a cat and a dog", "the cat sat on a log", "été"]
     texts = ["the cat", "zebra été", "", None, "the cat sat on on on the zebra", "dog a and cat a"]
     expected = [brute_chance([t.split() for t in trusted], 3, (x or "").split()) for x in texts]
-    assert surprises(spark, trusted, texts, common=common) == pytest.approx(expected, abs=1e-3)
+    assert surprises(spark, trusted, texts, block_words=block) == pytest.approx(expected, abs=1e-3)
+
+
+def test_language_model_hardly_depends_on_the_number_of_shards(spark):
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(300)]
+    trusted = [" ".join(rng.choice(words[: 20 + 10 * (i % 28)], 40)) for i in range(400)]
+    whole, split = surprises(spark, trusted, trusted[:50]), surprises(spark, trusted, trusted[:50], shard_bytes=4000)
+    assert split == pytest.approx(whole, rel=0.1)
+    assert np.mean(split) == pytest.approx(np.mean(whole), rel=0.03)
 
 
 def test_language_model_judges_the_order_of_long_words(spark):
