@@ -466,12 +466,12 @@ def surprises(spark, trusted, texts, **options):
     return [r.nats for r in quality.surprise(docs, **options).orderBy("text_key").collect()]
 
 
-@pytest.mark.parametrize("block", [1, 10, 1 << 21])
-def test_language_model_equals_its_definition_however_texts_are_dealt(spark, block):
+@pytest.mark.parametrize("block, bits", [(1, 1 << 27), (10, 8), (1 << 21, 1 << 12)])
+def test_language_model_equals_its_definition_however_texts_are_dealt(spark, block, bits):
     trusted = ["the cat sat on the mat", "the dog sat on a log", "a cat and a dog", "the cat sat on a log", "été"]
     texts = ["the cat", "zebra été", "", None, "the cat sat on on on the zebra", "dog a and cat a"]
     expected = [brute_chance([t.split() for t in trusted], 3, (x or "").split()) for x in texts]
-    assert surprises(spark, trusted, texts, block_words=block) == pytest.approx(expected, abs=1e-3)
+    assert surprises(spark, trusted, texts, block_words=block, pair_bits=bits) == pytest.approx(expected, abs=1e-3)
 
 
 def test_language_model_hardly_depends_on_the_number_of_shards(spark):
