@@ -93,23 +93,27 @@ def added_up(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[first], np.add.reduceat(n, first) if len(first) else n
 
 
-def discounts(n: np.ndarray) -> np.ndarray:
-    """What is taken off each count, from how many n-grams occur 1 to 4 times."""
-    having = np.bincount(np.minimum(n, 5), minlength=6)
+def occurring(n: np.ndarray) -> np.ndarray:
+    """How many n-grams occur 0 to 4 times, and how many more often."""
+    return np.bincount(np.minimum(n, 5), minlength=6)
+
+
+def discounts(having: np.ndarray) -> np.ndarray:
+    """What is taken off a count of 0, 1, 2 and more, from how many n-grams occur so often."""
     taken = [0.5, 0.75, 1.0]
     if having[1] and having[2]:
         share = having[1] / (having[1] + 2 * having[2])
         raw = [i - (i + 1) * share * having[i + 1] / having[i] if having[i] else i / 2 for i in (1, 2, 3)]
         taken = [min(max(d, 0.05), i - 0.05) for i, d in enumerate(raw, 1)]
-    return np.array([0.0, *taken])[np.minimum(n, 3)]
+    return np.array([0.0, *taken])
 
 
-def solved(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+def solved(grams: np.ndarray, n: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, ...]:
     """One order of the model: n-grams with their own chance, and contexts with what they leave to the order below."""
     contexts, first = np.unique(grams >> WORD_BITS, return_index=True)
     if not len(first):
         return grams, n, contexts, n
-    off, total = discounts(n), np.add.reduceat(n, first)
+    off, total = taken[np.minimum(n, 3)], np.add.reduceat(n, first)
     own = (n - off) / np.repeat(total, np.diff(np.append(first, len(n))))
     return grams, own, contexts, np.add.reduceat(off, first) / total
 
@@ -193,7 +197,7 @@ def ranks(n: np.ndarray) -> np.ndarray:
 
 def lowest_order(n: np.ndarray) -> np.ndarray:
     """The chance of each class of words whatever stands before it; 1 if the model is empty."""
-    total, off = n.sum(), discounts(n)
+    total, off = n.sum(), discounts(occurring(n))[np.minimum(n, 3)]
     if not total:
         return np.ones(len(n), np.float32)
     return ((n - off + off.sum() / (np.count_nonzero(n) + 1)) / total).astype(np.float32)
@@ -205,9 +209,9 @@ def surprise(texts: DataFrame, shard_bytes: int = SHARD_BYTES, block_words: int
     ``texts`` has ``text``, ``text_key``, ``trains`` and ``judge``: the model
     (0 or 1) that the text is counted in, and the one that judges it, each or
     null. Texts whose model is empty have no nats. A word with more than a
-    shard's share of all predecessors is split by the word before it; each part
-    then knows the word's successors from its own share of the predecessors.
-    The map of ``pair_bits`` only saves shuffling; a full one changes no result.
+    shard's share of all predecessors is split by the word before it; what its
+    parts know about its successors is added up for all of them. Discounts come
+    from the counts of all shards, so their number changes no result. The map of ``pair_bits`` only saves shuffling; a full one changes no result.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // (2 * shard_bytes)
@@ -218,10 +222,11 @@ def surprise(texts: DataFrame, shard_bytes: int = SHARD_BYTES, block_words: int
     parts = np.ceil(before * (shards / np.maximum(before.sum(axis=1, keepdims=True), 1))).astype(np.int32)
     parts[:, START] = 1
     tables = np.stack([lowest_order(n) for n in before]), parts, codes, known
-    shared = texts.sparkSession.sparkContext.broadcast([(packed(values.ravel()), values.dtype.str) for values in tables])
+    shared = texts.sparkSession.sparkContext.broadcast([[(packed(values), values.dtype.str) for values in table] for table in tables])
 
-    def opened(data, kind):
-        return unpacked(data, kind).reshape(2, -1)
+    # A task opens the tables of one model at a time.
+    def opened(table, model):
+        return unpacked(*shared.value[table][model])
 
     def coded(codes, grams):
         """Trigrams with the ranks of their words."""
@@ -241,55 +246,89 @@ def surprise(texts: DataFrame, shard_bytes: int = SHARD_BYTES, block_words: int
         return [(int(model * shards + i), order[ends[i] : ends[i + 1]]) for i in range(shards) if ends[i] < ends[i + 1]]
 
     def dealt(batches):
-        lowest, parts, codes, known = (opened(*table) for table in shared.value)
         row = lambda *values: dict(zip(("shard", "block", "kind", "grams", "docs", "n"), values))
         for number, held in enumerate(blocks(batches, ["text_key", "trains", "judge"], block_words)):
             block, out = (TaskContext.get().partitionId() << 32) + number, []
             once = {key: (grams, judge) for grams, key, _, judge in held if judge == judge and judge is not None}
             nats, lengths = np.zeros(len(once)), np.array([len(grams) - 1 for grams, _ in once.values()], np.int64)
             for model in (0, 1):
+                lowest, parts, codes, known = (opened(table, model) for table in range(4))
                 own = [grams for grams, _, trains, _ in held if trains == model]
                 if own:
-                    grams, n = np.unique(coded(codes[model], np.concatenate(own)), return_counts=True)
-                    out += [row(i, block, COUNTED, packed_trigrams(grams[at]), b"", packed(n[at].astype(np.int32))) for i, at in by_shard(model, parts[model], grams)]
+                    grams, n = np.unique(coded(codes, np.concatenate(own)), return_counts=True)
+                    out += [row(i, block, COUNTED, packed_trigrams(grams[at]), b"", packed(n[at].astype(np.int32))) for i, at in by_shard(model, parts, grams)]
                 own = [(grams, i) for i, (grams, judge) in enumerate(once.values()) if judge == model]
                 if own:
                     docs = np.repeat([i for _, i in own], [len(grams) for grams, _ in own]).astype(np.int32)
                     plain = np.concatenate([grams for grams, _ in own])
-                    grams = coded(codes[model], plain)
+                    grams = coded(codes, plain)
                     # Only the lowest order knows the last word of a new pair. A first word in a new pair tells nothing.
-                    new = ((grams & OTHER) == OTHER) | ~may_know(known[model], endings(plain))
-                    nats -= np.bincount(docs[new], np.log(lowest[model][grams[new] & OTHER]), len(once))
+                    new = ((grams & OTHER) == OTHER) | ~may_know(known, endings(plain))
+                    nats -= np.bincount(docs[new], np.log(lowest[grams[new] & OTHER]), len(once))
                     grams[new] |= OTHER
                     starts = plain >> WORD_BITS == START
-                    grams[~starts & ~may_know(known[model], beginnings(plain))] |= OTHER << WORD_BITS
+                    grams[~starts & ~may_know(known, beginnings(plain))] |= OTHER << WORD_BITS
                     # Nor is anything known about what follows a word that the model lacks.
-                    lost = parts[model][grams >> 2 * WORD_BITS] == 0
+                    lost = parts[grams >> 2 * WORD_BITS] == 0
                     there = lost & ~new
-                    nats -= np.bincount(docs[there], np.log(lowest[model][grams[there] & OTHER]), len(once))
+                    nats -= np.bincount(docs[there], np.log(lowest[grams[there] & OTHER]), len(once))
                     grams, docs = grams[~lost], docs[~lost]
                     order = np.argsort(grams, kind="stable")
                     grams, docs = grams[order], docs[order]
-                    out += [row(i, block, ASKED, packed_trigrams(grams[at]), packed(docs[at]), b"") for i, at in by_shard(model, parts[model], grams)]
+                    out += [row(i, block, ASKED, packed_trigrams(grams[at]), packed(docs[at]), b"") for i, at in by_shard(model, parts, grams)]
             keys = np.array(list(once), np.int64)
             out.append(row(block % (2 * shards), block, LISTED, packed(keys), packed(lengths), packed(nats)))
             yield pd.DataFrame(out)
 
-    def answered(key, rows):
-        lowest = np.append(opened(*shared.value[0])[key[0] // shards][:OTHER], np.float32(1))
-        counted = rows[rows["kind"] == COUNTED]
-        grams = np.concatenate([np.empty(0, np.int64), *(unpacked_trigrams(data) for data in counted["grams"])])
-        n = np.concatenate([np.empty(0, np.int32), *(unpacked(data, np.int32) for data in counted["n"])]).astype(np.int64)
-        grams, n = added_up(grams, n)
-        orders = solved(*np.unique(endings(grams), return_counts=True)), solved(grams, n)
-        out = rows.loc[rows["kind"] == LISTED, ["block", "kind", "grams", "docs", "n"]].to_dict("records")
-        for asked in rows[rows["kind"] == ASKED].itertuples():
-            grams, docs = unpacked_trigrams(asked.grams), unpacked(asked.docs, np.int32)
+    def counts(rows):
+        """The model's trigrams in a shard, each once, and how often they occur."""
+        held = [(unpacked_trigrams(row.grams), unpacked(row.n, np.int32)) for row in rows if row.kind == COUNTED]
+        grams, n = (np.concatenate(column) for column in zip((np.empty(0, np.int64), np.empty(0, np.int64)), *held))
+        return added_up(grams, n)
+
+    def surveyed(rows):
+        """How often n-grams of both higher orders occur in a shard, and the successors of words that it shares with others."""
+        rows = [row for row in rows if row.kind == COUNTED]
+        if rows:
+            model, (grams, n) = rows[0].shard // shards, counts(rows)
+            pairs, n_pairs = np.unique(endings(grams), return_counts=True)
+            middle = pairs >> WORD_BITS
+            split = opened(1, model)[middle] > 1
+            yield model, -1, [*occurring(n_pairs[~split]).tolist(), *occurring(n).tolist()], b"", b""
+            for word in np.unique(middle[split]):
+                at = slice(*np.searchsorted(middle, [word, word + 1]))
+                yield model, int(word), [0] * 12, packed(pairs[at]), packed(n_pairs[at])
+
+    def summed(key, rows):
+        having, pairs, n = np.sum(rows["having"].to_list(), axis=0), b"", b""
+        if key[1] >= 0:
+            found = added_up(*(np.concatenate([unpacked(data, np.int64) for data in rows[name]]) for name in ("pairs", "n")))
+            having[:6] += occurring(found[1])
+            pairs, n = map(packed, found)
+        return pd.DataFrame({"model": [key[0]], "word": [key[1]], "having": [having], "pairs": [pairs], "n": [n]})
+
+    def answered(rows):
+        rows = list(rows)
+        yield from ((row.block, LISTED, row.grams, row.docs, row.n) for row in rows if row.kind == LISTED)
+        asked = [row for row in rows if row.kind == ASKED]
+        if not asked:
+            return
+        model, shard = divmod(asked[0].shard, shards)
+        lowest = np.append(opened(0, model)[:OTHER], np.float32(1))
+        parts = opened(1, model)
+        taken, common = overall.value[model]
+        grams, n = counts(rows)
+        pairs, n_pairs = np.unique(endings(grams), return_counts=True)
+        own = parts[pairs >> WORD_BITS] <= 1
+        known = [(unpacked(a, np.int64), unpacked(b, np.int64)) for word, (a, b) in common.items() if (shard - word) % shards < parts[word]]
+        pairs, n_pairs = added_up(*(np.concatenate(column) for column in zip((pairs[own], n_pairs[own]), *known)))
+        orders = solved(pairs, n_pairs, taken[0]), solved(grams, n, taken[1])
+        for row in asked:
+            grams, docs = unpacked_trigrams(row.grams), unpacked(row.docs, np.int32)
             likely = chance(grams, orders[1], chance(endings(grams), orders[0], lowest[grams & (CLASSES - 1)]))
             nats = -np.bincount(docs, np.log(likely))
             at = np.flatnonzero(nats)
-            out.append({"block": asked.block, "kind": ASKED, "grams": b"", "docs": packed(at.astype(np.int32)), "n": packed(nats[at].astype(np.float32))})
-        return pd.DataFrame(out, columns=["block", "kind", "grams", "docs", "n"])
+            yield row.block, ASKED, b"", packed(at.astype(np.int32)), packed(nats[at].astype(np.float32))
 
     def collected(rows):
         (listed,) = rows[rows["kind"] == LISTED].itertuples()
@@ -301,7 +340,19 @@ def surprise(texts: DataFrame, shard_bytes: int = SHARD_BYTES, block_words: int
     # A task that runs again must form the same blocks, so their texts have a fixed order.
     ordered = texts.select("text", "text_key", "trains", "judge").sortWithinPartitions("text_key")
     sent = ordered.mapInPandas(dealt, "shard int, block long, kind int, grams binary, docs binary, n binary")
-    answers = sent.groupBy("shard").applyInPandas(answered, "block long, kind int, grams binary, docs binary, n binary")
+    # Shuffled once and read twice: for what all shards must know, then for the answers.
+    shuffled = sent.repartitionById(2 * shards, F.col("shard").cast("int")).rdd
+    spark, survey = texts.sparkSession, "model int, word long, having array<long>, pairs binary, n binary"
+    found = spark.createDataFrame(shuffled.mapPartitions(surveyed), survey, verifySchema=False)
+    having, common = np.zeros((2, 2, 6), np.int64), ({}, {})
+    for row in found.groupBy("model", "word").applyInPandas(summed, survey).toLocalIterator():
+        having[row.model] += np.reshape(row.having, (2, 6))
+        if row.word >= 0:
+            common[row.model][row.word] = row.pairs, row.n
+    overall = spark.sparkContext.broadcast([([discounts(n) for n in having[model]], common[model]) for model in (0, 1)])
+    answers = spark.createDataFrame(
+        shuffled.mapPartitions(answered), "block long, kind int, grams binary, docs binary, n binary", verifySchema=False
+    )
     found = answers.groupBy("block").applyInPandas(collected, "text_key long, n_words long, nats double")
     found = found.groupBy("text_key").agg(F.max("n_words").alias("n_words"), F.max("nats").alias("nats"))
     return found.withColumn("nats", F.when(F.col("nats") > 0, F.col("nats")))

@@ -483,6 +483,15 @@ def test_language_model_hardly_depends_on_the_number_of_shards(spark):
     assert np.mean(split) == pytest.approx(np.mean(whole), rel=0.03)
 
 
+def test_language_model_is_the_same_for_any_number_of_shards(spark):
+    rng = np.random.default_rng(6)
+    # Every third word is the same, so that several shards share it.
+    trusted = [" ".join(w for pair in rng.integers(0, 90, (20, 2)) for w in ("the", f"w{pair[0]}", f"w{pair[1]}")) for _ in range(300)]
+    whole = surprises(spark, trusted, trusted[:50])
+    for shard_bytes in (20_000, 3000):
+        assert surprises(spark, trusted, trusted[:50], shard_bytes=shard_bytes) == pytest.approx(whole, rel=1e-5)
+
+
 def test_language_model_judges_the_order_of_long_words(spark):
     trusted = ["wonderful elephants wander slowly through yellowing grassland"] * 3 + ["slowly through wonderful grassland"]
     ordered, shuffled = surprises(spark, trusted, [trusted[0], "grassland wander yellowing wonderful through elephants slowly"])
