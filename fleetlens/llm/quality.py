@@ -34,7 +34,7 @@ START, END = 0, 1
 #: The rank of all words that a model lacks, and of those that make no difference to it.
 OTHER = CLASSES - 1
 #: Words that are read before they are sent on together.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 #: Bytes of text whose trigrams meet in one task.
 SHARD_BYTES = 1 << 23
 #: Bits of the map, one for each model, of word pairs that the model may know: 16 MB.
