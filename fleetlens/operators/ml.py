@@ -47,11 +47,13 @@ def congestion_features(clean: DataFrame) -> DataFrame:
     )
 
 
-def congestion_pipeline(num_trees: int = 40, max_depth: int = 10, seed: int = 7, max_bins: int = 32) -> Pipeline:
-    """The untrained stages; ``max_bins`` must exceed the number of values of every categorical column."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
-    ]
+def category_indexer() -> StringIndexer:
+    """Numbers the values of all categorical columns in one pass."""
+    return StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
+
+
+def congestion_pipeline(indexer, num_trees: int = 40, max_depth: int = 10, seed: int = 7, max_bins: int = 32) -> Pipeline:
+    """The stages after and with ``indexer``; ``max_bins`` must exceed the number of values of every categorical column."""
     label = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="error")
     assembler = VectorAssembler(
         inputCols=NUMERIC + [f"{c}_idx" for c in CATEGORICAL], outputCol="features", handleInvalid="keep"
@@ -59,21 +61,22 @@ def congestion_pipeline(num_trees: int = 40, max_depth: int = 10, seed: int = 7,
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed
     )
-    return Pipeline(stages=[*indexers, label, assembler, forest])
+    return Pipeline(stages=[indexer, label, assembler, forest])
 
 
 def train_congestion_model(clean: DataFrame, split_date=dt.date(2024, 3, 25), **params) -> PipelineModel:
     rows = congestion_features(clean)
     train = rows.filter(F.col("reading_date") < F.lit(str(split_date)).cast("date"))
-    values = train.agg(*[F.countDistinct(c) for c in CATEGORICAL]).first()
+    indexer = category_indexer().fit(train)
     # One more bin than values, for those that first occur in later readings.
-    return congestion_pipeline(max_bins=max(32, *(n + 1 for n in values)), **params).fit(train)
+    max_bins = max(32, *(len(values) + 1 for values in indexer.labelsArray))
+    return congestion_pipeline(indexer, max_bins=max_bins, **params).fit(train)
 
 
 def score_congestion(model: PipelineModel, clean: DataFrame, split_date=dt.date(2024, 3, 25)) -> DataFrame:
     """``vehicle_id, timestamp, actual, predicted`` for readings on or after ``split_date``."""
     rows = congestion_features(clean).filter(F.col("reading_date") >= F.lit(str(split_date)).cast("date"))
-    labels = model.stages[len(CATEGORICAL)].labels
+    labels = model.stages[1].labels
     scored = model.transform(rows)
     to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return to_text.transform(scored).select(
@@ -90,10 +93,11 @@ def accuracy(scored: DataFrame) -> DataFrame:
 
 
 def congestion_level_classifier(clean: DataFrame, model_path: str, split_date=dt.date(2024, 3, 25), **params) -> DataFrame:
-    """Train, save the model to ``model_path``, write the accuracy beside it and return the scored rows."""
+    """Train, save the model to ``model_path``, write the scored rows and the accuracy beside it and return the rows."""
     model = train_congestion_model(clean, split_date, **params)
     model.write().overwrite().save(model_path)
-    scored = score_congestion(model, clean, split_date)
+    score_congestion(model, clean, split_date).write.mode("overwrite").parquet(model_path + "_scored")
+    scored = clean.sparkSession.read.parquet(model_path + "_scored")
     acc = accuracy(scored)
     acc.write.mode("overwrite").json(model_path + "_accuracy")
     log.info("congestion classifier accuracy written to %s_accuracy", model_path)

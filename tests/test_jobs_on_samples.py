@@ -111,3 +111,16 @@ def test_stream_metrics_and_events_equal_batch_over_streamed_clean(spark, small_
     batch = aggregates.hourly_traffic(streamed).select("hour", "district", "city", "vehicle_count", "avg_speed")
     # Every emitted window is a closed hour and never overcounts the batch.
     assert closed.exceptAll(batch).count() == 0
+
+
+def test_classifier_scores_later_readings_once(spark, scratch_dir):
+    row = "('v{0}', '2024-03-{1} 08:00:00', named_struct('congestion_level', '{2}'), {3}, 'Car', named_struct('district', 'd{4}', 'city', 'c'), named_struct('condition', NULL))"
+    rows = [row.format(i, 20 + i % 10, *(("high", 5) if i % 3 else ("low", 90)), i % 40) for i in range(200)]
+    columns = "vehicle_id, timestamp, traffic_status, speed_kmph, vehicle_type, road, weather_condition"
+    clean = spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS t({columns})")
+    scored = ml.congestion_level_classifier(clean, f"{scratch_dir}/model", num_trees=3, max_depth=3)
+    # The rows are read back, not predicted again.
+    assert scored.inputFiles() and all("/model_scored/" in path for path in scored.inputFiles())
+    assert {(r.vehicle_id, r.actual, r.predicted) for r in scored.collect()} == {
+        (f"v{i}", level, level) for i in range(200) if i % 10 >= 5 for level in ["high" if i % 3 else "low"]
+    }
