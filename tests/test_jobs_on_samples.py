@@ -114,7 +114,7 @@ def test_stream_metrics_and_events_equal_batch_over_streamed_clean(spark, small_
 
 
 def test_classifier_scores_later_readings_once(spark, scratch_dir):
-    row = "('v{0}', '2024-03-{1} 08:00:00', named_struct('congestion_level', '{2}'), {3}, 'Car', named_struct('district', 'd{4}', 'city', 'c'), named_struct('condition', NULL))"
+    row = "('v{0}', '2024-03-{1} 08:00:00', named_struct('congestion_level', '{2}'), {3}, 'Car', named_struct('district', 'd{4}', 'city', 'c'), named_struct('condition', 'clear'))"
     rows = [row.format(i, 20 + i % 10, *(("high", 5) if i % 3 else ("low", 90)), i % 40) for i in range(200)]
     columns = "vehicle_id, timestamp, traffic_status, speed_kmph, vehicle_type, road, weather_condition"
     clean = spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS t({columns})")
