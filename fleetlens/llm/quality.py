@@ -37,7 +37,7 @@ OTHER = CLASSES - 1
 BLOCK = 1 << 20
 #: Bytes of text whose trigrams meet in one task.
 SHARD_BYTES = 1 << 23
-#: Bits of the map, one for each model, of word pairs that the model may know: 16 MB.
+#: Bits of the map of word pairs that a model may know: 16 MB.
 PAIR_BITS = 1 << 27
 #: What a shuffled row holds: trigrams of the model, trigrams of documents, or the documents of a block.
 COUNTED, ASKED, LISTED = 0, 1, 2
@@ -153,36 +153,35 @@ def spots(pairs: np.ndarray, shards: int, bits: int) -> np.ndarray:
 
 
 def word_pairs(texts: DataFrame, shards: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """For both models, how many different words stand before each class of words, and a bit map of all word pairs.
+    """How many different words stand before each class of words in ``texts``, and a bit map of all word pairs.
 
     Both are of fixed size, whatever the number of texts.
     """
 
     def paired(batches):
-        for held in blocks(batches, ["trains"], BLOCK):
-            for model in (0, 1):
-                own = [grams for grams, trains in held if trains == model]
-                pairs = np.unique(endings(np.concatenate(own))) if own else np.empty(0, np.int64)
-                shard = (pairs & (CLASSES - 1)) % shards
-                for i in np.unique(shard):
-                    yield pd.DataFrame({"model": [model], "shard": [i], "pairs": [packed(pairs[shard == i])]})
+        for held in blocks(batches, [], BLOCK):
+            pairs = np.unique(endings(np.concatenate([grams for grams, in held])))
+            shard = (pairs & (CLASSES - 1)) % shards
+            for i in np.unique(shard):
+                yield pd.DataFrame({"shard": [i], "pairs": [packed(pairs[shard == i])]})
 
     def counted(key, rows):
         pairs = np.unique(np.concatenate([unpacked(data, np.int64) for data in rows["pairs"]]))
         words, n = np.unique(pairs & (CLASSES - 1), return_counts=True)
         size = bits // shards // 8
-        spot, known = spots(pairs, shards, bits) - key[1] * size * 8, np.zeros(size, np.uint8)
+        spot, known = spots(pairs, shards, bits) - key[0] * size * 8, np.zeros(size, np.uint8)
         for bit in range(8):
             known[spot[spot & 7 == bit] >> 3] |= 1 << bit
-        return pd.DataFrame({"model": [key[0]], "shard": [key[1]], "words": [packed(words)], "n": [packed(n)], "known": [packed(known)]})
+        return pd.DataFrame({"shard": [key[0]], "words": [packed(words)], "n": [packed(n)], "known": [packed(known)]})
 
-    pairs = texts.where("trains IS NOT NULL").select("text", "trains").mapInPandas(paired, "model int, shard long, pairs binary")
-    found = pairs.groupBy("model", "shard").applyInPandas(counted, "model int, shard long, words binary, n binary, known binary")
-    before, known = np.zeros((2, CLASSES), np.int64), np.zeros((2, bits // 8), np.uint8)
+    pairs = texts.select("text").mapInPandas(paired, "shard long, pairs binary")
+    found = pairs.groupBy("shard").applyInPandas(counted, "shard long, words binary, n binary, known binary").rdd
+    before, known = np.zeros(CLASSES, np.int64), np.zeros(bits // 8, np.uint8)
     for row in found.toLocalIterator():
-        before[row.model, unpacked(row.words, np.int64)] = unpacked(row.n, np.int64)
+        before[unpacked(row.words, np.int64)] = unpacked(row.n, np.int64)
         part = unpacked(row.known, np.uint8)
-        known[row.model, row.shard * len(part) : (row.shard + 1) * len(part)] = part
+        known[row.shard * len(part) : (row.shard + 1) * len(part)] = part
+    found.cleanShuffleDependencies(blocking=True)
     return before, known
 
 
@@ -208,25 +207,39 @@ def surprise(texts: DataFrame, shard_bytes: int = SHARD_BYTES, block_words: int
 
     ``texts`` has ``text``, ``text_key``, ``trains`` and ``judge``: the model
     (0 or 1) that the text is counted in, and the one that judges it, each or
-    null. Texts whose model is empty have no nats. A word with more than a
-    shard's share of all predecessors is split by the word before it; what its
-    parts know about its successors is added up for all of them. Discounts come
-    from the counts of all shards, so their number changes no result. The map of ``pair_bits`` only saves shuffling; a full one changes no result.
+    null. Texts whose model is empty have no nats. The models take turns, so
+    that the shuffled trigrams of only one are on disk at a time.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // (2 * shard_bytes)
-    before, known = word_pairs(texts, shards, pair_bits)
-    codes = np.stack([ranks(n) for n in before]).astype(np.int32)
+    found = []
+    for model in (0, 1):
+        roles = [F.coalesce(F.col(role) == model, F.lit(False)).alias(role) for role in ("trains", "judge")]
+        own = texts.select("text", "text_key", *roles).where("trains OR judge")
+        found.append(surprise_of_model(own, shards, block_words, pair_bits))
+    judged = found[0].unionByName(found[1]).groupBy("text_key").agg(F.max("n_words").alias("n_words"), F.max("nats").alias("nats"))
+    return judged.withColumn("nats", F.when(F.col("nats") > 0, F.col("nats")))
+
+
+def surprise_of_model(texts: DataFrame, shards: int, block_words: int, pair_bits: int) -> DataFrame:
+    """``text_key``, ``n_words`` and ``nats`` for the ``texts`` with ``judge``, by the model of those with ``trains``; a stored table.
+
+    A word with more than a shard's share of all predecessors is split by the
+    word before it; what its parts know about its successors is added up for
+    all of them. Discounts come from the counts of all shards, so their number
+    changes no result. The map of ``pair_bits`` only saves shuffling; a full
+    one changes no result.
+    """
+    before, known = word_pairs(texts.where("trains"), shards, pair_bits)
+    codes = ranks(before).astype(np.int32)
     # From here on by rank; nothing stands before the start mark.
-    before = np.stack([np.append(0, np.sort(n)[:0:-1]) for n in before])
-    parts = np.ceil(before * (shards / np.maximum(before.sum(axis=1, keepdims=True), 1))).astype(np.int32)
-    parts[:, START] = 1
-    tables = np.stack([lowest_order(n) for n in before]), parts, codes, known
-    shared = texts.sparkSession.sparkContext.broadcast([[(packed(values), values.dtype.str) for values in table] for table in tables])
+    before = np.append(0, np.sort(before)[:0:-1])
+    parts = np.ceil(before * (shards / max(before.sum(), 1))).astype(np.int32)
+    parts[START] = 1
+    shared = texts.sparkSession.sparkContext.broadcast([(packed(table), table.dtype.str) for table in (lowest_order(before), parts, codes, known)])
 
-    # A task opens the tables of one model at a time.
-    def opened(table, model):
-        return unpacked(*shared.value[table][model])
+    def opened(table):
+        return unpacked(*shared.value[table])
 
     def coded(codes, grams):
         """Trigrams with the ranks of their words."""
@@ -237,47 +250,44 @@ def surprise(texts: DataFrame, shard_bytes: int = SHARD_BYTES, block_words: int
         spot = spots(pairs, shards, pair_bits)
         return known[spot >> 3] >> (spot & 7).astype(np.uint8) & 1 == 1
 
-    def by_shard(model, parts, grams):
-        """Places of the n-grams for each shard of the model."""
+    def by_shard(parts, grams):
+        """Places of the n-grams for each shard."""
         middle, first = grams >> 2 * WORD_BITS, grams >> WORD_BITS & (CLASSES - 1)
         shard = (middle + first % np.maximum(parts[middle], 1)) % shards
         order = np.argsort(shard, kind="stable")
         ends = np.searchsorted(shard[order], np.arange(shards + 1))
-        return [(int(model * shards + i), order[ends[i] : ends[i + 1]]) for i in range(shards) if ends[i] < ends[i + 1]]
+        return [(i, order[ends[i] : ends[i + 1]]) for i in range(shards) if ends[i] < ends[i + 1]]
 
     def dealt(batches):
         row = lambda *values: dict(zip(("shard", "block", "kind", "grams", "docs", "n"), values))
         for number, held in enumerate(blocks(batches, ["text_key", "trains", "judge"], block_words)):
             block, out = (TaskContext.get().partitionId() << 32) + number, []
-            once = {key: (grams, judge) for grams, key, _, judge in held if judge == judge and judge is not None}
-            nats, lengths = np.zeros(len(once)), np.array([len(grams) - 1 for grams, _ in once.values()], np.int64)
-            for model in (0, 1):
-                lowest, parts, codes, known = (opened(table, model) for table in range(4))
-                own = [grams for grams, _, trains, _ in held if trains == model]
-                if own:
-                    grams, n = np.unique(coded(codes, np.concatenate(own)), return_counts=True)
-                    out += [row(i, block, COUNTED, packed_trigrams(grams[at]), b"", packed(n[at].astype(np.int32))) for i, at in by_shard(model, parts, grams)]
-                own = [(grams, i) for i, (grams, judge) in enumerate(once.values()) if judge == model]
-                if own:
-                    docs = np.repeat([i for _, i in own], [len(grams) for grams, _ in own]).astype(np.int32)
-                    plain = np.concatenate([grams for grams, _ in own])
-                    grams = coded(codes, plain)
-                    # Only the lowest order knows the last word of a new pair. A first word in a new pair tells nothing.
-                    new = ((grams & OTHER) == OTHER) | ~may_know(known, endings(plain))
-                    nats -= np.bincount(docs[new], np.log(lowest[grams[new] & OTHER]), len(once))
-                    grams[new] |= OTHER
-                    starts = plain >> WORD_BITS == START
-                    grams[~starts & ~may_know(known, beginnings(plain))] |= OTHER << WORD_BITS
-                    # Nor is anything known about what follows a word that the model lacks.
-                    lost = parts[grams >> 2 * WORD_BITS] == 0
-                    there = lost & ~new
-                    nats -= np.bincount(docs[there], np.log(lowest[grams[there] & OTHER]), len(once))
-                    grams, docs = grams[~lost], docs[~lost]
-                    order = np.argsort(grams, kind="stable")
-                    grams, docs = grams[order], docs[order]
-                    out += [row(i, block, ASKED, packed_trigrams(grams[at]), packed(docs[at]), b"") for i, at in by_shard(model, parts, grams)]
-            keys = np.array(list(once), np.int64)
-            out.append(row(block % (2 * shards), block, LISTED, packed(keys), packed(lengths), packed(nats)))
+            lowest, parts, codes, known = map(opened, range(4))
+            once = {key: grams for grams, key, _, judge in held if judge}
+            nats, lengths = np.zeros(len(once)), np.array([len(grams) - 1 for grams in once.values()], np.int64)
+            own = [grams for grams, _, trains, _ in held if trains]
+            if own:
+                grams, n = np.unique(coded(codes, np.concatenate(own)), return_counts=True)
+                out += [row(i, block, COUNTED, packed_trigrams(grams[at]), b"", packed(n[at].astype(np.int32))) for i, at in by_shard(parts, grams)]
+            if once:
+                docs = np.repeat(np.arange(len(once), dtype=np.int32), lengths + 1)
+                plain = np.concatenate(list(once.values()))
+                grams = coded(codes, plain)
+                # Only the lowest order knows the last word of a new pair. A first word in a new pair tells nothing.
+                new = ((grams & OTHER) == OTHER) | ~may_know(known, endings(plain))
+                nats -= np.bincount(docs[new], np.log(lowest[grams[new] & OTHER]), len(once))
+                grams[new] |= OTHER
+                starts = plain >> WORD_BITS == START
+                grams[~starts & ~may_know(known, beginnings(plain))] |= OTHER << WORD_BITS
+                # Nor is anything known about what follows a word that the model lacks.
+                lost = parts[grams >> 2 * WORD_BITS] == 0
+                there = lost & ~new
+                nats -= np.bincount(docs[there], np.log(lowest[grams[there] & OTHER]), len(once))
+                grams, docs = grams[~lost], docs[~lost]
+                order = np.argsort(grams, kind="stable")
+                grams, docs = grams[order], docs[order]
+                out += [row(i, block, ASKED, packed_trigrams(grams[at]), packed(docs[at]), b"") for i, at in by_shard(parts, grams)]
+            out.append(row(block % shards, block, LISTED, packed(np.array(list(once), np.int64)), packed(lengths), packed(nats)))
             yield pd.DataFrame(out)
 
     def counts(rows):
@@ -290,22 +300,22 @@ def surprise(texts: DataFrame, shard_bytes: int = SHARD_BYTES, block_words: int
         """How often n-grams of both higher orders occur in a shard, and the successors of words that it shares with others."""
         rows = [row for row in rows if row.kind == COUNTED]
         if rows:
-            model, (grams, n) = rows[0].shard // shards, counts(rows)
+            grams, n = counts(rows)
             pairs, n_pairs = np.unique(endings(grams), return_counts=True)
             middle = pairs >> WORD_BITS
-            split = opened(1, model)[middle] > 1
-            yield model, -1, [*occurring(n_pairs[~split]).tolist(), *occurring(n).tolist()], b"", b""
+            split = opened(1)[middle] > 1
+            yield -1, [*occurring(n_pairs[~split]).tolist(), *occurring(n).tolist()], b"", b""
             for word in np.unique(middle[split]):
                 at = slice(*np.searchsorted(middle, [word, word + 1]))
-                yield model, int(word), [0] * 12, packed(pairs[at]), packed(n_pairs[at])
+                yield int(word), [0] * 12, packed(pairs[at]), packed(n_pairs[at])
 
     def summed(key, rows):
         having, pairs, n = np.sum(rows["having"].to_list(), axis=0), b"", b""
-        if key[1] >= 0:
+        if key[0] >= 0:
             found = added_up(*(np.concatenate([unpacked(data, np.int64) for data in rows[name]]) for name in ("pairs", "n")))
             having[:6] += occurring(found[1])
             pairs, n = map(packed, found)
-        return pd.DataFrame({"model": [key[0]], "word": [key[1]], "having": [having], "pairs": [pairs], "n": [n]})
+        return pd.DataFrame({"word": [key[0]], "having": [having], "pairs": [pairs], "n": [n]})
 
     def answered(rows):
         rows = list(rows)
@@ -313,10 +323,10 @@ def surprise(texts: DataFrame, shard_bytes: int = SHARD_BYTES, block_words: int
         asked = [row for row in rows if row.kind == ASKED]
         if not asked:
             return
-        model, shard = divmod(asked[0].shard, shards)
-        lowest = np.append(opened(0, model)[:OTHER], np.float32(1))
-        parts = opened(1, model)
-        taken, common = overall.value[model]
+        shard = asked[0].shard
+        lowest = np.append(opened(0)[:OTHER], np.float32(1))
+        parts = opened(1)
+        taken, common = overall.value
         grams, n = counts(rows)
         pairs, n_pairs = np.unique(endings(grams), return_counts=True)
         own = parts[pairs >> WORD_BITS] <= 1
@@ -338,24 +348,25 @@ def surprise(texts: DataFrame, shard_bytes: int = SHARD_BYTES, block_words: int
         return pd.DataFrame({"text_key": unpacked(listed.grams, np.int64), "n_words": unpacked(listed.docs, np.int64), "nats": nats})
 
     # A task that runs again must form the same blocks, so their texts have a fixed order.
-    ordered = texts.select("text", "text_key", "trains", "judge").sortWithinPartitions("text_key")
+    ordered = texts.sortWithinPartitions("text_key")
     sent = ordered.mapInPandas(dealt, "shard int, block long, kind int, grams binary, docs binary, n binary")
     # Shuffled once and read twice: for what all shards must know, then for the answers.
-    shuffled = sent.repartitionById(2 * shards, F.col("shard").cast("int")).rdd
-    spark, survey = texts.sparkSession, "model int, word long, having array<long>, pairs binary, n binary"
+    shuffled = sent.repartitionById(shards, F.col("shard").cast("int")).rdd
+    spark, survey = texts.sparkSession, "word long, having array<long>, pairs binary, n binary"
     found = spark.createDataFrame(shuffled.mapPartitions(surveyed), survey, verifySchema=False)
-    having, common = np.zeros((2, 2, 6), np.int64), ({}, {})
-    for row in found.groupBy("model", "word").applyInPandas(summed, survey).toLocalIterator():
-        having[row.model] += np.reshape(row.having, (2, 6))
+    having, common = np.zeros((2, 6), np.int64), {}
+    for row in found.groupBy("word").applyInPandas(summed, survey).toLocalIterator():
+        having += np.reshape(row.having, (2, 6))
         if row.word >= 0:
-            common[row.model][row.word] = row.pairs, row.n
-    overall = spark.sparkContext.broadcast([([discounts(n) for n in having[model]], common[model]) for model in (0, 1)])
+            common[row.word] = row.pairs, row.n
+    overall = spark.sparkContext.broadcast(([discounts(n) for n in having], common))
     answers = spark.createDataFrame(
         shuffled.mapPartitions(answered), "block long, kind int, grams binary, docs binary, n binary", verifySchema=False
     )
-    found = answers.groupBy("block").applyInPandas(collected, "text_key long, n_words long, nats double")
-    found = found.groupBy("text_key").agg(F.max("n_words").alias("n_words"), F.max("nats").alias("nats"))
-    return found.withColumn("nats", F.when(F.col("nats") > 0, F.col("nats")))
+    judged = stored(answers.groupBy("block").applyInPandas(collected, "text_key long, n_words long, nats double"), "surprise_of_model")
+    # All has been read: the disk is free for the next model.
+    shuffled.cleanShuffleDependencies(blocking=True)
+    return judged
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

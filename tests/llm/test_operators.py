@@ -492,6 +492,20 @@ def test_language_model_is_the_same_for_any_number_of_shards(spark):
         assert surprises(spark, trusted, trusted[:50], shard_bytes=shard_bytes) == pytest.approx(whole, rel=1e-5)
 
 
+def test_language_models_take_turns_on_disk(spark, monkeypatch):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {str(f) for f in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    rng = np.random.default_rng(7)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 5000, 2000)) for _ in range(40)]
+    docs = spark.createDataFrame([(t, i, i % 2, 1 - i % 2) for i, t in enumerate(texts)], "text string, text_key long, trains int, judge int")
+    size = lambda files: sum(os.path.getsize(f) for f in files if os.path.exists(f))
+    before, left, whole = shuffled(), [], quality.surprise_of_model
+    monkeypatch.setattr(quality, "surprise_of_model", lambda *args: (whole(*args), left.append(size(shuffled() - before)))[0])
+    assert quality.surprise(docs).count() == 40
+    # Answers are small, trigrams are not.
+    assert len(left) == 2 and max(left) < 50_000
+
+
 def test_language_model_judges_the_order_of_long_words(spark):
     trusted = ["wonderful elephants wander slowly through yellowing grassland"] * 3 + ["slowly through wonderful grassland"]
     ordered, shuffled = surprises(spark, trusted, [trusted[0], "grassland wander yellowing wonderful through elephants slowly"])
