@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from fleetlens.llm.common import join_side, stored, text_or_empty
 
 AVERAGE, SHORTEST, LONGEST = 4096, 1024, 32768
 ID_BYTES = 16
+#: Bytes of text whose rows a task holds before it hands them on.
+BATCH_BYTES = 1 << 20
 #: A pseudo-random 32-bit number for each byte value.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uint32)
 
@@ -42,39 +44,46 @@ def chunks(data: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
+def in_small_batches(batches, described, columns: dict[str, pa.DataType]):
+    """The rows that ``described`` makes of each text in UTF-8, after its ``doc_id``, handed on whenever the texts reach `BATCH_BYTES`.
+
+    A task so holds little besides the batch that it reads.
+    """
+    for batch in batches:
+        schema = pa.schema([batch.schema.field("doc_id"), *columns.items()])
+        rows, waiting = [], 0
+        for place, (doc_id, text) in enumerate(zip(batch["doc_id"], batch["text"]), 1):
+            data = text_or_empty(text.as_py()).encode("utf-8", "replace")
+            rows += [(doc_id.as_py(), *row) for row in described(data)]
+            waiting += len(data)
+            if rows and (waiting >= BATCH_BYTES or place == batch.num_rows):
+                yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*rows), schema)], schema=schema)
+                rows, waiting = [], 0
+
+
 def _pieces(docs: DataFrame, id_bytes: int) -> DataFrame:
-    """Each distinct chunk of each document with its identifier."""
-
-    def cut(batches):
-        for rows in batches:
-            out = []
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                data = text_or_empty(text).encode("utf-8", "replace")
-                digest = hashlib.sha256(data).hexdigest()
-                out += [(doc_id, digest, i, xxhash.xxh3_128_digest(c)[:id_bytes], c) for i, c in enumerate(chunks(data))]
-            frame = pd.DataFrame(out, columns=["doc_id", "text_sha256", "place", "id", "content"])
-            yield frame.astype({"doc_id": rows["doc_id"].dtype})
+    """Each chunk of each document with its identifier."""
+
+    def cut(data):
+        digest = hashlib.sha256(data).hexdigest()
+        return [(digest, i, xxhash.xxh3_128_digest(c)[:id_bytes], c) for i, c in enumerate(chunks(data))]
 
+    columns = {"text_sha256": pa.string(), "place": pa.int32(), "id": pa.binary(), "content": pa.binary()}
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, text_sha256 string, place int, id binary, content binary"
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: in_small_batches(batches, cut, columns), schema)
 
 
 def _recipes(docs: DataFrame, id_bytes: int) -> DataFrame:
     """``doc_id``, ``text_sha256`` and ``recipe``, the ordered identifiers of its chunks."""
 
-    def listed(batches):
-        for rows in batches:
-            data = [text_or_empty(t).encode("utf-8", "replace") for t in rows["text"]]
-            yield pd.DataFrame({
-                "doc_id": rows["doc_id"],
-                "text_sha256": [hashlib.sha256(d).hexdigest() for d in data],
-                "recipe": [[xxhash.xxh3_128_digest(c)[:id_bytes] for c in chunks(d)] for d in data],
-            })
+    def listed(data):
+        return [(hashlib.sha256(data).hexdigest(), [xxhash.xxh3_128_digest(c)[:id_bytes] for c in chunks(data)])]
 
+    columns = {"text_sha256": pa.string(), "recipe": pa.list_(pa.binary())}
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, text_sha256 string, recipe array<binary>"
-    return docs.select("doc_id", "text").mapInPandas(listed, schema)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: in_small_batches(batches, listed, columns), schema)
 
 
 def exact_duplicates(docs: DataFrame, id_bytes: int = ID_BYTES) -> DataFrame:

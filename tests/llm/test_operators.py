@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -210,6 +211,14 @@ def test_chunks_are_whole_bounded_and_local():
     assert b"".join(exact_dedup.chunks(b"a" * 100_000)) == b"a" * 100_000
 
 
+def test_chunks_of_a_large_batch_leave_in_small_ones():
+    texts = [None, *(f"{i} " * 20_000 for i in range(100)), ""]
+    batch = pa.record_batch({"doc_id": list(range(102)), "text": texts})
+    found = list(exact_dedup.in_small_batches(iter([batch]), lambda data: [(data,)], {"content": pa.binary()}))
+    assert max(b.nbytes for b in found) < 2 * exact_dedup.BATCH_BYTES < batch.nbytes / 2
+    assert [r["content"].decode() for b in found for r in b.to_pylist()] == [t or "" for t in texts]
+
+
 def test_dropping_exact_duplicates_leaves_each_text_once(odd):
     kept = exact_dedup.drop_exact_duplicates(odd)
     assert kept.columns == odd.columns
