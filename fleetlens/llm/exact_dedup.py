@@ -16,12 +16,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import join_side, stored, text_or_empty
+from fleetlens.llm.common import BATCH_BYTES, giving_back, join_side, small_batches, stored, text_or_empty
 
 AVERAGE, SHORTEST, LONGEST = 4096, 1024, 32768
 ID_BYTES = 16
-#: Bytes of text whose rows a task holds before it hands them on.
-BATCH_BYTES = 1 << 20
 #: A pseudo-random 32-bit number for each byte value.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uint32)
 
@@ -71,7 +69,7 @@ def _pieces(docs: DataFrame, id_bytes: int) -> DataFrame:
     columns = {"text_sha256": pa.string(), "place": pa.int32(), "id": pa.binary(), "content": pa.binary()}
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, text_sha256 string, place int, id binary, content binary"
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: in_small_batches(batches, cut, columns), schema)
+    return docs.select("doc_id", "text").mapInArrow(giving_back(lambda batches: in_small_batches(batches, cut, columns)), schema)
 
 
 def _recipes(docs: DataFrame, id_bytes: int) -> DataFrame:
@@ -83,7 +81,7 @@ def _recipes(docs: DataFrame, id_bytes: int) -> DataFrame:
     columns = {"text_sha256": pa.string(), "recipe": pa.list_(pa.binary())}
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, text_sha256 string, recipe array<binary>"
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: in_small_batches(batches, listed, columns), schema)
+    return docs.select("doc_id", "text").mapInArrow(giving_back(lambda batches: in_small_batches(batches, listed, columns)), schema)
 
 
 def exact_duplicates(docs: DataFrame, id_bytes: int = ID_BYTES) -> DataFrame:
@@ -98,9 +96,10 @@ def exact_duplicates(docs: DataFrame, id_bytes: int = ID_BYTES) -> DataFrame:
     contents share one, the documents that hold them are told apart by the
     number of the content under its identifier.
     """
-    recipes = stored(_recipes(docs, id_bytes), "recipes")
     contents = _pieces(docs, id_bytes).select("id", "content").distinct()
-    shared = stored(contents.groupBy("id").count().where("count > 1").select("id"), "shared_identifiers")
+    with small_batches(docs.sparkSession):
+        recipes = stored(_recipes(docs, id_bytes), "recipes")
+        shared = stored(contents.groupBy("id").count().where("count > 1").select("id"), "shared_identifiers")
     if shared.isEmpty():
         recipes = recipes.withColumn("variants", F.lit(None).cast("array<int>"))
     else:

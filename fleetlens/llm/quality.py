@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import join_side, stored, without
+from fleetlens.llm.common import giving_back, join_side, small_batches, stored, without
 from fleetlens.llm.passages import split_words, word_hashes
 
 #: Three words of 21 bits fill a long.
@@ -174,7 +174,7 @@ def word_pairs(texts: DataFrame, shards: int, bits: int) -> tuple[np.ndarray, np
             known[spot[spot & 7 == bit] >> 3] |= 1 << bit
         return pd.DataFrame({"shard": [key[0]], "words": [packed(words)], "n": [packed(n)], "known": [packed(known)]})
 
-    pairs = texts.select("text").mapInPandas(paired, "shard long, pairs binary")
+    pairs = texts.select("text").mapInPandas(giving_back(paired), "shard long, pairs binary")
     found = pairs.groupBy("shard").applyInPandas(counted, "shard long, words binary, n binary, known binary").rdd
     before, known = np.zeros(CLASSES, np.int64), np.zeros(bits // 8, np.uint8)
     for row in found.toLocalIterator():
@@ -216,7 +216,8 @@ def surprise(texts: DataFrame, shard_bytes: int = SHARD_BYTES, block_words: int
     for model in (0, 1):
         roles = [F.coalesce(F.col(role) == model, F.lit(False)).alias(role) for role in ("trains", "judge")]
         own = texts.select("text", "text_key", *roles).where("trains OR judge")
-        found.append(surprise_of_model(own, shards, block_words, pair_bits))
+        with small_batches(texts.sparkSession):
+            found.append(surprise_of_model(own, shards, block_words, pair_bits))
     judged = found[0].unionByName(found[1]).groupBy("text_key").agg(F.max("n_words").alias("n_words"), F.max("nats").alias("nats"))
     return judged.withColumn("nats", F.when(F.col("nats") > 0, F.col("nats")))
 
@@ -349,11 +350,11 @@ def surprise_of_model(texts: DataFrame, shards: int, block_words: int, pair_bits
 
     # A task that runs again must form the same blocks, so their texts have a fixed order.
     ordered = texts.sortWithinPartitions("text_key")
-    sent = ordered.mapInPandas(dealt, "shard int, block long, kind int, grams binary, docs binary, n binary")
+    sent = ordered.mapInPandas(giving_back(dealt), "shard int, block long, kind int, grams binary, docs binary, n binary")
     # Shuffled once and read twice: for what all shards must know, then for the answers.
     shuffled = sent.repartitionById(shards, F.col("shard").cast("int")).rdd
     spark, survey = texts.sparkSession, "word long, having array<long>, pairs binary, n binary"
-    found = spark.createDataFrame(shuffled.mapPartitions(surveyed), survey, verifySchema=False)
+    found = spark.createDataFrame(shuffled.mapPartitions(giving_back(surveyed)), survey, verifySchema=False)
     having, common = np.zeros((2, 6), np.int64), {}
     for row in found.groupBy("word").applyInPandas(summed, survey).toLocalIterator():
         having += np.reshape(row.having, (2, 6))
@@ -361,7 +362,7 @@ def surprise_of_model(texts: DataFrame, shards: int, block_words: int, pair_bits
             common[row.word] = row.pairs, row.n
     overall = spark.sparkContext.broadcast(([discounts(n) for n in having], common))
     answers = spark.createDataFrame(
-        shuffled.mapPartitions(answered), "block long, kind int, grams binary, docs binary, n binary", verifySchema=False
+        shuffled.mapPartitions(giving_back(answered)), "block long, kind int, grams binary, docs binary, n binary", verifySchema=False
     )
     judged = stored(answers.groupBy("block").applyInPandas(collected, "text_key long, n_words long, nats double"), "surprise_of_model")
     # All has been read: the disk is free for the next model.

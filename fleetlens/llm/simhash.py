@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import stored, text_key, text_or_empty, without
+from fleetlens.llm.common import giving_back, small_batches, stored, text_key, text_or_empty, without
 from fleetlens.llm.graph import connected_components
 
 HASH_SEED = 42
@@ -63,7 +63,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", text_key().alias("text_key"), "text")
-    return rows.mapInPandas(hashed, f"doc_id {id_type}, text_key long, fingerprint long")
+    return rows.mapInPandas(giving_back(hashed), f"doc_id {id_type}, text_key long, fingerprint long")
 
 
 def close_pairs(prints: DataFrame, max_distance: int = 2, segments: int = 16) -> DataFrame:
@@ -109,7 +109,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     repeated rows; a row without ``doc_id`` is labelled with its component's
     smallest id, null if there is none. An empty table gives no rows.
     """
-    prints = stored(fingerprints(docs, shingle), "fingerprints")
+    with small_batches(docs.sparkSession):
+        prints = stored(fingerprints(docs, shingle), "fingerprints")
     roots = connected_components(close_pairs(prints, max_distance))
     members = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     linked = members.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(

@@ -2,9 +2,10 @@
 
 import corpus_pipeline
 import numpy as np
+import pandas as pd
 import pytest
 
-from fleetlens.llm import decontaminate, exact_dedup, mixing, quality, simhash, warc
+from fleetlens.llm import common, decontaminate, exact_dedup, mixing, quality, simhash, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -62,6 +63,44 @@ def test_quality_keeps_repeated_rows_and_judges_each_text_under_an_id(spark):
     assert rows[4] in kept and kept.count(rows[3]) == 2
 
 
+def test_filters_hand_long_texts_to_python_in_small_batches(spark, monkeypatch):
+    docs = frame(spark, [(i, f"{i} " + "word " * 20_000) for i in range(60)]).coalesce(1)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    most = {}
+
+    def rows_together(df, name):
+        sizes = docs.select("text").mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long")
+        most[name] = max(r.n for r in sizes.collect())
+        return common.stored(df, name)
+
+    for module in (quality, exact_dedup, simhash):
+        monkeypatch.setattr(module, "stored", rows_together)
+    quality.drop_low_quality(docs, labels)
+    exact_dedup.drop_exact_duplicates(docs)
+    simhash.drop_near_duplicates(docs)
+    with_texts = ("surprise_of_model", "recipes", "shared_identifiers", "fingerprints")
+    assert all(most[name] <= 12 for name in with_texts)
+    # The session's own setting holds again afterwards.
+    assert most["near_duplicates"] == 60 and spark.conf.get(common.BATCH_CONF, None) is None
+
+
+def test_python_tasks_give_freed_memory_back():
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * 4096
+
+    last = []
+
+    def work(rows):
+        held = [bytes(2000) for _ in range(100_000)]
+        last.append(held[-1])
+        yield len(held)
+
+    before = resident()
+    assert list(common.giving_back(work)([])) == [100_000]
+    assert resident() - before < 100 << 20
+
+
 def test_pages_under_one_id_have_lengths_of_their_own(spark):
     pages = spark.createDataFrame([(7, "u", "A"), (7, "u", "BBBB"), (3, "v", "A")], "page_id long, url string, html string")
     found = {(r.page_id, r.record_type, r.payload_bytes, r.refers_to) for r in warc.archive_report(pages).collect()}
