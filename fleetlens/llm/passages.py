repeated_passages: hash short texts together

Symptom: Finding repeated passages took 834 CPU seconds per GB of text, 563 of them in Python.
Evidence: Each of the three passes over the texts called the hash once a word and some thirty array steps once a text, and built one data frame a text; on a sample the pass that looks for windows spent most of its time there, not on splitting or hashing.
Fix: Texts are taken together up to some 65,000 words, whose hashes, anchors and windows are computed in one go; windows never cross from one text into the next. Words are hashed by pandas' own array hash.
Effect: at 0.6 GB of input CPU 824 -> 592 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 10016 -> 5067 s, shuffle 30.26 -> 30.25 GB, spill 15.84 -> 15.84 GB, read 24.17 -> 24.17 GB, longest task 101 -> 38 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 0.6 GB of input CPU 561 -> 332 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 308 -> 308 MB.

@@ -12,6 +12,7 @@ windows through to the exact step.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,8 @@ FACTOR = 0x5851F42D4C957F2D
 #: Makes a second, independent hash of each word from the first.
 MIXER = np.uint64(0xFF51AFD7ED558CCD)
 BITMAP_BITS = 32768
+#: Short texts are hashed together until they have so many words, which spares steps for each text.
+BLOCK_WORDS = 1 << 16
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -69,6 +72,7 @@ def cells(anchor: np.ndarray, bits: int) -> list[np.ndarray]:
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
+    """The xxHash of each word, by which language models class words."""
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
@@ -76,16 +80,46 @@ def split_words(text) -> list[bytes]:
     return text_or_empty(text).encode("utf-8", "replace").split()
 
 
+def text_blocks(texts: Iterable, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts of at least ``window`` words in blocks of about `BLOCK_WORDS` words.
+
+    Each block has the place of every word's text among ``texts``, every
+    word's hash, and where the windows start that lie within one text.
+    """
+    places, sizes, waiting = [], [], []
+
+    def block():
+        owner = np.repeat(places, sizes)
+        hashes = pd.util.hash_array(np.array(waiting, object), categorize=False)
+        for gathered in (places, sizes, waiting):
+            gathered.clear()
+        return owner, hashes, np.flatnonzero(owner[: len(owner) - window + 1] == owner[window - 1 :])
+
+    for place, text in enumerate(texts):
+        words = split_words(text)
+        if len(words) >= window:
+            places.append(place)
+            sizes.append(len(words))
+            waiting += words
+        del words
+        if len(waiting) >= BLOCK_WORDS:
+            yield block()
+    if waiting:
+        yield block()
+
+
 def _sketch(docs: DataFrame, window: int, bits: int) -> np.ndarray:
     """The bit map of sketch counters that reach two documents, at most ``2 ** (bits - 2)`` bytes."""
 
     def counted(batches):
         for rows in batches:
-            found = [np.zeros(0, np.int64)]
-            for words in map(split_words, rows["text"]):
-                if len(words) >= window:
-                    found += cells(np.unique(anchors(word_hashes(words), window)), bits)
-            yield pd.DataFrame({"cell": np.concatenate(found).astype(np.int32)})
+            for owner, hashes, starts in text_blocks(rows["text"], window):
+                owner, anchor = owner[starts], anchors(hashes, window)[starts]
+                # Neighbours mostly share an anchor, so few are left to tell apart.
+                fresh = np.ones(len(starts), bool)
+                fresh[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
+                once = pd.DataFrame({"text": owner[fresh], "anchor": anchor[fresh]}).drop_duplicates()
+                yield pd.DataFrame({"cell": np.concatenate(cells(once["anchor"].to_numpy(), bits)).astype(np.int32)})
 
     twice = docs.select("text").mapInPandas(counted, "cell int").groupBy("cell").count().where("count > 1")
     spot = F.col("cell") + 1
@@ -109,17 +143,14 @@ def _candidates(docs: DataFrame, window: int, bits: int) -> DataFrame:
     def passed(batches):
         sketch = shared.value
         for rows in batches:
-            out = []
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                words = split_words(text)
-                if len(words) < window or doc_id is None or doc_id != doc_id:
-                    continue
-                hashes = word_hashes(words)
-                anchor = anchors(hashes, window)
+            rows = rows[rows["doc_id"].notna()]
+            ids, texts = rows["doc_id"].to_numpy(), rows["text"].to_numpy()
+            for owner, hashes, starts in text_blocks(texts, window):
+                anchor = anchors(hashes, window)[starts]
                 maybe = np.ones(len(anchor), bool)
                 for cell in cells(anchor, bits):
                     maybe &= (sketch[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
-                starts = np.flatnonzero(maybe)
+                starts = starts[maybe]
                 if not len(starts):
                     continue
                 own = run_hashes(hashes, window)[starts].view(np.int64)
@@ -128,16 +159,17 @@ def _candidates(docs: DataFrame, window: int, bits: int) -> DataFrame:
                 fresh[1:] = (own[1:] != own[:-1]) | (np.diff(starts) > 1)
                 firsts = np.flatnonzero(fresh)
                 lasts = np.append(firsts[1:], len(starts)) - 1
-                out.append(pd.DataFrame({
+                held, place = np.unique(owner[starts[firsts]], return_inverse=True)
+                begins = np.searchsorted(owner, held)[place]
+                keys = np.array([zlib.crc32(text.encode("utf-8", "replace")) for text in texts[held]], np.int64)
+                yield pd.DataFrame({
                     "hash": own[firsts],
                     "more": more[firsts].astype(np.uint32).view(np.int32),
-                    "doc_id": doc_id,
-                    "text_key": zlib.crc32(text.encode("utf-8", "replace")),
-                    "first": starts[firsts].astype(np.int32),
-                    "last": (starts[lasts] + window).astype(np.int32),
-                }))
-            if out:
-                yield pd.concat(out)
+                    "doc_id": ids[held][place],
+                    "text_key": keys[place],
+                    "first": (starts[firsts] - begins).astype(np.int32),
+                    "last": (starts[lasts] + window - begins).astype(np.int32),
+                })
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"hash long, more int, doc_id {id_type}, text_key long, first int, last int"

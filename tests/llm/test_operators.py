@@ -250,6 +250,14 @@ def test_repeated_passages_equal_brute_force(docs):
     assert rows_of(passages.repeat_report(docs)) == sorted(expected, key=repr)
 
 
+def test_short_texts_are_hashed_together_within_their_own_bounds():
+    texts = [None, "too short", *(" ".join(f"{i}w{j}" for j in range(60)) for i in range(3000)), "same " * 70_000, "one " * 50]
+    blocks = list(passages.text_blocks(texts, 50))
+    assert [len(owner) for owner, _, _ in blocks] == [65_580, 65_580, 118_840, 50]
+    windows = Counter(place for owner, _, starts in blocks for place in owner[starts].tolist())
+    assert windows == {place: len(text.split()) - 49 for place, text in enumerate(texts) if place > 1}
+
+
 def test_a_full_sketch_loses_nothing(odd):
     narrow = passages.cut_repeats(odd, sketch_bits=15).drop("kept")
     assert rows_of(narrow) == rows_of(passages.cut_repeats(odd).drop("kept"))
