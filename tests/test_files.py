@@ -61,6 +61,26 @@ def test_inventory_and_ingest(spark):
     assert quarantined == {"f2.json": "cut_short", "f4.json": "not_array", "f5.json": "cut_short"}
 
 
+def test_files_are_parsed_once_for_their_status(spark):
+    df = file_rows(spark, sample_contents())
+    status = lambda frame: frame._jdf.queryExecution().optimizedPlan().toString().count("ArrayType(ArrayType(StringType")
+    assert status(files.quarantined_files(df)) == 1
+    # Complete files and those cut short are read apart.
+    assert status(files.file_elements(df)) == 2
+
+
+def test_files_without_path_or_content_and_repeated_ones(spark):
+    two, cut = '[{"vehicle_id": "A1"}, null]', '[{"vehicle_id": "A2"}, {"veh'
+    df = spark.createDataFrame(
+        [("a", two), ("a", two), (None, two), (None, cut), ("b", None), ("c", "[]"), ("d", "[")], "file_path string, content string"
+    ).withColumn("modified_at", F.lit(None).cast("timestamp"))
+    got = [(r.file_path, r.element_index, r.vehicle_id) for r in files.ingest_reading_files(df).collect()]
+    assert sorted(got, key=repr) == sorted(
+        [*[("a", 0, "A1"), ("a", 1, None)] * 2, (None, 0, "A1"), (None, 1, None), (None, 0, "A2")], key=repr
+    )
+    assert sorted((r.file_path or "", r.status) for r in files.quarantined_files(df).collect()) == [("", "cut_short"), ("b", "cut_short"), ("d", "cut_short")]
+
+
 def test_publish_numbers_after_topic_end_and_round_trips(spark, scratch_dir):
     df = file_rows(spark, sample_contents())
     topic = topic_frame(spark, [b"{}", b"{}"], partition=0, first_offset=7).unionByName(
