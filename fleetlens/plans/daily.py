@@ -8,9 +8,7 @@ raises, so a failed run never looks successful.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import alert_events, alert_summary, hourly_traffic, vehicle_metrics
@@ -30,35 +28,30 @@ TABLES = [
 
 
 def daily_vehicle_etl(messages: DataFrame, out_dir: str, as_of=None, load_mode: str = "overwrite") -> DataFrame:
-    """Run the daily batch into ``out_dir``; return ``(table_name, row_count)`` per written table."""
+    """Run the daily batch into ``out_dir``; return ``(table_name, row_count)`` per written table.
+
+    Rows are counted on their way into the files, so no table is read again for that.
+    """
     spark = messages.sparkSession
-    raw = snapshot_raw_topic(messages, f"{out_dir}/raw")
-    clean, _ = clean_and_validate(raw, as_of)
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
-    clean = spark.read.parquet(f"{out_dir}/clean")
-    range_violations(clean).write.mode("overwrite").parquet(f"{out_dir}/violations")
-    outputs = {
-        "vehicle_metrics": vehicle_metrics(clean),
-        "hourly_traffic": hourly_traffic(clean),
-        "alert_events": alert_events(clean),
-    }
-    for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    events = spark.read.parquet(f"{out_dir}/alert_events")
-    alert_summary(events).write.mode("overwrite").parquet(f"{out_dir}/alert_summary")
-    load_serving_tables(
-        spark.read.parquet(f"{out_dir}/vehicle_metrics"),
-        spark.read.parquet(f"{out_dir}/hourly_traffic"),
-        spark.read.parquet(f"{out_dir}/alert_summary"),
-        events,
-        f"{out_dir}/store",
-        mode=load_mode,
-    )
+    seen = {name: Observation() for name in TABLES}
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        return rows.observe(seen[name], F.count(F.lit(1)).alias("row_count"))
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        counted(name, rows).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    raw = snapshot_raw_topic(counted("raw", messages), f"{out_dir}/raw")
+    clean = write("clean", clean_and_validate(raw, as_of)[0])
+    write("violations", range_violations(clean))
+    metrics = write("vehicle_metrics", vehicle_metrics(clean))
+    traffic = write("hourly_traffic", hourly_traffic(clean))
+    events = write("alert_events", alert_events(clean))
+    summary = write("alert_summary", alert_summary(events))
+    load_serving_tables(metrics, traffic, summary, events, f"{out_dir}/store", mode=load_mode)
     counts = [
-        spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
+        F.struct(F.lit(name).alias("table_name"), F.lit(seen[name].get["row_count"]).cast("long").alias("row_count"))
         for name in TABLES
     ]
-    return reduce(DataFrame.unionByName, counts)
-
+    return spark.range(1).select(F.inline(F.array(*counts)))

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import aggregates, cleaning, search, store_ops
+from fleetlens.plans.daily import daily_vehicle_etl
 from fleetlens.plans.serving import load_serving_tables
 
+from conftest import reading, topic_frame
+
 
 @pytest.fixture()
 def edge_store(spark, edge_topic, scratch_dir):
@@ -131,3 +134,15 @@ def test_busy_roads_bounds_are_utc_in_any_session_zone(spark, edge_store):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [(r.district, r.city, r.vehicle_count) for r in rows] == [("North", "Alpha", 2)]
+
+
+def test_the_daily_batch_counts_rows_without_reading_its_tables_again(spark, scratch_dir):
+    # Made up for the test: a reading that comes twice, without alerts or violations, and a message without content.
+    payload = json.dumps(reading("A1", "2024-03-01 08:00:00", "Car", 10.5)).encode()
+    result = daily_vehicle_etl(topic_frame(spark, [payload, payload, None]), scratch_dir, "2024-03-31")
+    counts = {r.table_name: r.row_count for r in result.collect()}
+    assert counts == {
+        "raw": 3, "clean": 1, "violations": 0, "vehicle_metrics": 1, "hourly_traffic": 1, "alert_events": 0, "alert_summary": 0
+    }
+    assert counts == {name: spark.read.parquet(f"{scratch_dir}/{name}").count() for name in counts}
+    assert "parquet" not in result._jdf.queryExecution().optimizedPlan().toString()
